@@ -3,12 +3,15 @@
 Iterative and streaming jobs cut lineage and keep state in the folder the cluster
 names in ``spark.checkpoint.dir``. That folder must be on storage every executor
 can reach (HDFS, an object store, a shared mount), so work survives the loss of
-an executor. The library never invents a machine-local fallback: when no folder
-is configured it raises, and callers (tests, notebooks) set one explicitly.
+an executor. The library reads the setting from the session and never changes a
+configured value. Only a single-machine session (``local`` master), where every
+task runs on one host, gets a fresh private folder when none is configured; on a
+cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,31 +20,41 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the configured shared folder and make it Spark's checkpoint folder."""
+    """Return the shared folder and make sure it is Spark's checkpoint folder."""
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
-        return configured or current
-    if not configured:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
         )
-    sc.setCheckpointDir(configured)
-    return configured
+    folder = tempfile.mkdtemp(prefix="triptych-")
+    spark.conf.set(CHECKPOINT_CONF, folder)
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A stable folder for ``job`` under the shared folder; reruns reuse it."""
+    return f"{shared_dir(spark)}/triptych/{job}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark).rstrip("/")
-    return f"{base}/triptych/{job}/{uuid.uuid4().hex}"
+    return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
     A reliable checkpoint (not a local one) is used, so the data outlives the
-    executor that computed it.
+    executor that computed it, and the partitioning of ``df`` is kept.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
