@@ -167,11 +167,11 @@ def _large_star(links: DataFrame) -> DataFrame:
         links.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     least_around = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    # Repeated links are harmless to the small star, which removes them.
     return (
         sym.where(F.col("v") > F.col("u"))
         .join(least_around, "u")
         .select(F.col("m").alias("a"), F.col("v").alias("b"))
-        .distinct()
     )
 
 
@@ -297,31 +297,32 @@ def shortest_paths(
         .repartition("src")
     )
     dist = cut_lineage(
-        vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0.0).alias("distance"))
+        vertices.where(F.col("id") == F.lit(source)).select(
+            "id", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")
+        )
     )
-    frontier = dist
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
+        frontier = dist.where("improved").select(F.col("id").alias("src"), "distance")
+        if rounds > 0 and frontier.isEmpty():
+            break
         rounds += 1
         offers = (
-            frontier.withColumnRenamed("id", "src")
-            .join(adjacency, "src")
+            frontier.join(adjacency, "src")
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.min(F.col("distance") + F.col("weight")).alias("distance"))
+            .agg(F.min(F.col("distance") + F.col("weight")).alias("offer"))
         )
-        improved = cut_lineage(
-            offers.join(dist.withColumnRenamed("distance", "known"), "id", "left")
-            .where(F.col("known").isNull() | (F.col("distance") < F.col("known")))
-            .select("id", "distance")
-        )
-        if improved.isEmpty():
-            break
+        # One pass merges the offers into the distances and marks the
+        # vertices that improved, which are the only senders next round.
+        better = F.col("offer") < F.coalesce(F.col("distance"), F.lit(float("inf")))
         dist = cut_lineage(
-            dist.join(improved.withColumnRenamed("distance", "better"), "id", "full_outer").select(
-                "id", F.coalesce(F.col("better"), F.col("distance")).alias("distance")
+            dist.join(offers, "id", "full_outer").select(
+                "id",
+                F.when(better, F.col("offer")).otherwise(F.col("distance")).alias("distance"),
+                F.coalesce(better, F.lit(False)).alias("improved"),
             )
         )
-        frontier = improved
+    dist = dist.select("id", "distance")
     return vertices.join(dist, "id", "left").select("id", F.col("distance").cast("double").alias("distance"))
 
 

@@ -273,7 +273,3 @@ verts AS (SELECT id FROM wverts),
 SELECT id, component FROM labels
 WHERE component IS DISTINCT FROM (SELECT component FROM labels WHERE id = 0)
 """
-
-APPROX_VERTEX_COUNT_SQL = """
-SELECT CAST(count(*) AS DOUBLE) AS n_vertices FROM (SELECT src FROM weighted_edges UNION SELECT dst FROM weighted_edges)
-"""
