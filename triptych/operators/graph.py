@@ -278,33 +278,27 @@ def component_sizes(edges: DataFrame) -> DataFrame:
 # Distances from a source.
 
 
-def shortest_paths(
-    pairs: DataFrame,
-    source,
-    max_rounds: int | None = None,
-) -> DataFrame:
-    """Least total weight from ``source`` to every vertex: ``id, distance``.
+def weighted_adjacency(pairs: DataFrame) -> DataFrame:
+    """Both directions of every non-loop pair with its least weight, hash-partitioned by ``src``.
 
-    ``pairs`` holds undirected ``a, b, weight`` rows with non-negative weights
-    (see :func:`undirected_min_weight_edges`); repeated pairs are alternatives.
-    Vertices are the endpoints. Unreachable vertices, and every vertex when the
-    source is absent, get NULL. With ``max_rounds`` the result is the least
-    weight over paths of at most that many edges.
+    Checkpointed with its partitioning, so each relaxation round joins its
+    frontier to it without shuffling the edges again.
     """
-    vertices = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    adjacency = cut_lineage(
-        _symmetric(pairs.groupBy("a", "b").agg(F.min("weight").alias("weight")), "weight")
-        .repartition("src")
-    )
-    dist = cut_lineage(
-        vertices.where(F.col("id") == F.lit(source)).select(
-            "id", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")
-        )
-    )
+    least = pairs.groupBy("a", "b").agg(F.min("weight").alias("weight"))
+    return cut_lineage(_symmetric(least, "weight").repartition("src"))
+
+
+def relax(adjacency: DataFrame, dist: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Bellman-Ford from the vertices marked ``improved``: ``id, distance``.
+
+    ``dist`` holds ``id, distance, improved``; only improved vertices send, and
+    the loop stops when no distance improves or after ``max_rounds`` rounds.
+    """
+    dist = cut_lineage(dist.select("id", "distance", "improved"))
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         frontier = dist.where("improved").select(F.col("id").alias("src"), "distance")
-        if rounds > 0 and frontier.isEmpty():
+        if frontier.isEmpty():
             break
         rounds += 1
         offers = (
@@ -322,7 +316,27 @@ def shortest_paths(
                 F.coalesce(better, F.lit(False)).alias("improved"),
             )
         )
-    dist = dist.select("id", "distance")
+    return dist.select("id", "distance")
+
+
+def shortest_paths(
+    pairs: DataFrame,
+    source,
+    max_rounds: int | None = None,
+) -> DataFrame:
+    """Least total weight from ``source`` to every vertex: ``id, distance``.
+
+    ``pairs`` holds undirected ``a, b, weight`` rows with non-negative weights
+    (see :func:`undirected_min_weight_edges`); repeated pairs are alternatives.
+    Vertices are the endpoints. Unreachable vertices, and every vertex when the
+    source is absent, get NULL. With ``max_rounds`` the result is the least
+    weight over paths of at most that many edges.
+    """
+    vertices = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    start = vertices.where(F.col("id") == F.lit(source)).select(
+        "id", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")
+    )
+    dist = relax(weighted_adjacency(pairs), start, max_rounds)
     return vertices.join(dist, "id", "left").select("id", F.col("distance").cast("double").alias("distance"))
 
 

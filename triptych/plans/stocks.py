@@ -279,3 +279,12 @@ FROM (
          (SELECT count(*) FROM price_tickers p JOIN fund_tickers f ON f.ticker = p.ticker
            WHERE f.usable_records > 0) AS matched_tickers)
 """
+
+STREAMING_STOCK_AUDIT_SQL = STOCK_INPUTS_SQL + """
+SELECT (SELECT count(*) FROM prices) AS price_records,
+       (SELECT count(*) FROM fundamental_lines) AS fundamentals_records,
+       (SELECT count(*) FROM price_tickers) AS price_tickers,
+       (SELECT count(*) FROM fund_tickers) AS fundamentals_tickers,
+       (SELECT count(*) FROM price_tickers p JOIN fund_tickers f ON f.ticker = p.ticker
+         WHERE f.usable_records > 0) AS matched_tickers
+"""
