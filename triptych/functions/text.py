@@ -21,13 +21,14 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A calendar date spelled YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Leading or trailing white space, carriage returns and tabs included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from the ends of fields: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def strip_space(col: Column) -> Column:
     """Remove white space (including ``\\r`` and tabs) from both ends."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:
@@ -37,10 +38,20 @@ def split_fields(line: Column, sep: str = ",") -> Column:
 
 
 def split_trimmed(line: Column, sep: str = ",") -> Column:
-    """Split like :func:`split_fields`, then strip white space from each field."""
+    """Split like :func:`split_fields`, then strip white space from each field.
+
+    Prefer :func:`trimmed_field` when only some fields are needed: it keeps the
+    expression inside whole-stage code generation, which higher-order array
+    functions leave.
+    """
     return F.transform(split_fields(line, sep), strip_space)
 
 
+def trimmed_field(fields: Column, i: int) -> Column:
+    """Field ``i`` (zero-based) of a split line with white space stripped; NULL if absent."""
+    return strip_space(F.get(fields, i))
+
+
 def parse_decimal(text: Column) -> Column:
     """The number ``text`` spells, as a DOUBLE, or NULL when it is not a decimal number.
 

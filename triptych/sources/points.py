@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from triptych.functions.text import is_finite, parse_decimal, split_trimmed, strip_space
+from triptych.functions.text import is_finite, parse_decimal, split_fields, strip_space, trimmed_field
 
 POINT_SCHEMA = StructType(
     [
@@ -37,10 +37,10 @@ def classify_point_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     Only the per-line checks are made here; conflicting names need all lines and
     are found by :func:`conflicting_names`.
     """
-    fields = split_trimmed(F.col(line))
-    name = F.get(fields, 0)
-    x = parse_decimal(F.get(fields, 1))
-    y = parse_decimal(F.get(fields, 2))
+    fields = split_fields(F.col(line))
+    name = trimmed_field(fields, 0)
+    x = parse_decimal(trimmed_field(fields, 1))
+    y = parse_decimal(trimmed_field(fields, 2))
     reason = (
         F.when(strip_space(F.col(line)) == "", F.lit("empty"))
         .when(F.size(fields) != 3, F.lit("field_count"))
@@ -55,16 +55,22 @@ def _good(classified: DataFrame) -> DataFrame:
 
 
 def _positions_per_name(good: DataFrame) -> DataFrame:
-    # The least and greatest position of each name, computed with partial
-    # aggregation, so a name repeated on many lines never gathers in one task.
-    pos = F.struct("x", "y")
-    return good.groupBy("name").agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"))
+    # A name has one position exactly when its least and greatest x agree and
+    # so do its y. Plain numeric aggregates combine partially in each task, so
+    # a name repeated on many lines never gathers in one task.
+    return good.groupBy("name").agg(
+        F.min("x").alias("x"), F.max("x").alias("x_hi"), F.min("y").alias("y"), F.max("y").alias("y_hi")
+    )
+
+
+def _one_position() -> F.Column:
+    return (F.col("x") == F.col("x_hi")) & (F.col("y") == F.col("y_hi"))
 
 
 def conflicting_names(classified: DataFrame) -> DataFrame:
     """Names that good lines place at two or more different positions."""
     per_name = _positions_per_name(_good(classified))
-    return per_name.where(F.col("lo") != F.col("hi")).select("name")
+    return per_name.where(~_one_position()).select("name")
 
 
 def unique_points(candidates: DataFrame) -> DataFrame:
@@ -78,11 +84,11 @@ def unique_points(candidates: DataFrame) -> DataFrame:
 
 
 def _unambiguous(per_name: DataFrame) -> DataFrame:
-    kept = per_name.where(F.col("lo") == F.col("hi"))
+    kept = per_name.where(_one_position())
     return kept.select(
         F.col("name").cast("string").alias("name"),
-        F.col("lo.x").cast("double").alias("x"),
-        F.col("lo.y").cast("double").alias("y"),
+        F.col("x").cast("double").alias("x"),
+        F.col("y").cast("double").alias("y"),
     )
 
 
