@@ -319,6 +319,90 @@ def relax(adjacency: DataFrame, dist: DataFrame, max_rounds: int | None = None)
     return dist.select("id", "distance")
 
 
+# Chain contraction stops once a round removes fewer than this share of the
+# remaining edges; what is left is relaxed directly.
+CONTRACTION_MIN_SHARE = 0.01
+
+
+def _incidences(edges: DataFrame) -> DataFrame:
+    # Each undirected edge seen from both ends: v, its neighbour u, weight w.
+    return edges.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("a").alias("v"), F.col("b").alias("u"), F.col("weight").alias("w")),
+                F.struct(F.col("b").alias("v"), F.col("a").alias("u"), F.col("weight").alias("w")),
+            )
+        )
+    )
+
+
+def contract_chains(edges: DataFrame, keep, round_no: int) -> tuple[DataFrame, DataFrame]:
+    """One round of removing low-degree vertices: ``(remaining edges, removed vertices)``.
+
+    ``edges`` holds ``a < b, weight`` without loops or repeats. Vertices with one
+    or two neighbours (never ``keep``) form the candidates; a candidate is
+    removed when its hash priority beats every candidate neighbour's, so no two
+    removed vertices are adjacent. A removed vertex with two neighbours is
+    replaced by an edge between them weighing the sum of its two edges, which
+    keeps every distance among the remaining vertices. Removed rows carry
+    ``v, u1, w1, u2, w2`` (``u2`` NULL for a leaf), enough to restore ``v``.
+    """
+    inc = _incidences(edges)
+    nearest = F.struct("u", "w")
+    per_vertex = inc.groupBy("v").agg(
+        F.count(F.lit(1)).alias("deg"), F.min(nearest).alias("n1"), F.max(nearest).alias("n2")
+    )
+    priority = F.struct(F.xxhash64(F.col("v"), F.lit(round_no)).alias("p"), F.col("v").alias("id"))
+    candidates = per_vertex.where((F.col("deg") <= 2) & (F.col("v") != F.lit(keep))).select(
+        "v", "deg", "n1", "n2", priority.alias("prio")
+    )
+    rival = (
+        inc.join(candidates.select(F.col("v").alias("u"), F.col("prio").alias("rival")), "u")
+        .groupBy("v")
+        .agg(F.min("rival").alias("rival"))
+    )
+    chosen = candidates.join(rival, "v", "left").where(
+        F.col("rival").isNull() | (F.col("prio") < F.col("rival"))
+    )
+    removed = cut_lineage(
+        chosen.select(
+            "v",
+            F.col("n1.u").alias("u1"),
+            F.col("n1.w").alias("w1"),
+            F.when(F.col("deg") == 2, F.col("n2.u")).alias("u2"),
+            F.when(F.col("deg") == 2, F.col("n2.w")).alias("w2"),
+        )
+    )
+    bridges = removed.where(F.col("u2").isNotNull()).select(
+        F.least("u1", "u2").alias("a"), F.greatest("u1", "u2").alias("b"), (F.col("w1") + F.col("w2")).alias("weight")
+    )
+    gone = removed.select("v")
+    remaining = (
+        edges.join(gone.withColumnRenamed("v", "a"), "a", "left_anti")
+        .join(gone.withColumnRenamed("v", "b"), "b", "left_anti")
+        .select("a", "b", "weight")
+        .unionByName(bridges)
+        .groupBy("a", "b")
+        .agg(F.min("weight").alias("weight"))
+    )
+    return cut_lineage(remaining), removed
+
+
+def restore_chains(dist: DataFrame, removed: DataFrame) -> DataFrame:
+    """Add the distances of one round's removed vertices to ``dist`` (``id, distance``)."""
+    via1 = dist.withColumnsRenamed({"id": "u1", "distance": "d1"})
+    via2 = dist.withColumnsRenamed({"id": "u2", "distance": "d2"})
+    back = (
+        removed.join(via1, "u1", "left")
+        .join(via2, "u2", "left")
+        .select(
+            F.col("v").alias("id"),
+            F.least(F.col("d1") + F.col("w1"), F.col("d2") + F.col("w2")).alias("distance"),
+        )
+    )
+    return cut_lineage(dist.unionByName(back))
+
+
 def shortest_paths(
     pairs: DataFrame,
     source,
@@ -331,12 +415,40 @@ def shortest_paths(
     Vertices are the endpoints. Unreachable vertices, and every vertex when the
     source is absent, get NULL. With ``max_rounds`` the result is the least
     weight over paths of at most that many edges.
+
+    Without a round cap, chains are contracted first: relaxation needs one
+    round per edge of the longest shortest path, and long chains of degree-two
+    vertices would otherwise set that count. Removing independent sets of
+    low-degree vertices shortens every chain by a constant factor per round,
+    the smaller core is relaxed, and the removed vertices are restored in
+    reverse order.
     """
     vertices = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     start = vertices.where(F.col("id") == F.lit(source)).select(
         "id", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")
     )
-    dist = relax(weighted_adjacency(pairs), start, max_rounds)
+    if max_rounds is not None:
+        dist = relax(weighted_adjacency(pairs), start, max_rounds)
+    else:
+        core = cut_lineage(
+            pairs.where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.min("weight").alias("weight"))
+        )
+        removals = []
+        size = core.count()
+        while size:
+            remaining, removed = contract_chains(core, source, len(removals))
+            n_removed = removed.count()
+            if n_removed == 0:
+                break
+            removals.append(removed)
+            core = remaining
+            shrunk = size - core.count()
+            size -= shrunk
+            if n_removed < CONTRACTION_MIN_SHARE * (size + shrunk):
+                break
+        dist = relax(weighted_adjacency(core), start)
+        for removed in reversed(removals):
+            dist = restore_chains(dist, removed)
     return vertices.join(dist, "id", "left").select("id", F.col("distance").cast("double").alias("distance"))
 
 
