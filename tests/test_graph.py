@@ -170,3 +170,15 @@ def test_component_sizes_and_unreachable(spark):
     pairs = _pairs(spark, [(0, 1, 1.0), (5, 6, 2.0), (7, 7, 0.0)])
     got = {r.id: r.component for r in graph.unreachable_vertices(pairs, 0).collect()}
     assert got == {5: 5, 6: 5, 7: 7}
+
+
+def test_propagate_matches_capped_spreading(spark):
+    edges = _edges(spark, [(i, i + 1) for i in range(7)])
+    vertices = graph.vertices_from_edges(edges)
+    F = graph.F
+    state = graph.propagate(
+        vertices, edges, F.col("id"), F.col("src.state"), F.col("dst.state"), F.min, F.least, rounds=5
+    )
+    got = {r.id: r.state for r in state.collect()}
+    want = {r.id: r.label for r in graph.min_label_within_hops(edges, 5).collect()}
+    assert got == want

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
+from triptych.plans.tables import sql_over_views
 from triptych.sources import fundamentals as fund
 from triptych.sources import points, prices
 from triptych.sources.edges import quarantine_weighted_edges, read_weighted_edge_text, usable_weighted_edges
+from triptych.sources.prices import read_price_text
 from triptych.sources.text import read_landed_text, write_lines
 
 LINE_DDL = "source_file string, line_no bigint, line string"
@@ -114,3 +118,21 @@ def test_weighted_edge_text(spark, scratch):
         f.write("0,1,1\n1,0,1\n0,3,3")
     edges = read_weighted_edge_text(spark, f"{scratch}/tiny.csv")
     assert sorted(tuple(r) for r in edges.collect()) == [(0, 1, 1.0), (0, 3, 3.0), (1, 0, 1.0)]
+
+
+def test_price_text(spark, scratch):
+    with open(f"{scratch}/prices.csv", "w") as f:
+        # A made-up price line: date, ticker, open, close, low, high, volume.
+        f.write("2016-01-05,ZZZQ,12.5,12.75,12.25,13.0,1000.0\n")
+    rows = read_price_text(spark, f"{scratch}/prices.csv").collect()
+    assert [(r.ticker, r.close) for r in rows] == [("ZZZQ", 12.75)]
+    with open(f"{scratch}/bad.csv", "w") as f:
+        f.write("date,symbol,open,close\n")
+    with pytest.raises(Exception, match="unreadable price line"):
+        read_price_text(spark, f"{scratch}/bad.csv").collect()
+
+
+def test_sql_over_views(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0)], "ticker string, close double")
+    out = sql_over_views(spark, {"px": df}, "SELECT ticker, avg(close) AS m FROM px GROUP BY ticker").first()
+    assert (out.ticker, out.m) == ("a", 2.0)

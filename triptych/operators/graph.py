@@ -157,6 +157,34 @@ def min_neighbor_id(edges: DataFrame) -> DataFrame:
     return best.select("id", "min_neighbor", F.least("id", "min_neighbor").alias("label"))
 
 
+def propagate(
+    vertices: DataFrame,
+    edges: DataFrame,
+    init: Column,
+    to_dst: Column | None,
+    to_src: Column | None,
+    agg: Callable[[Column], Column],
+    update: Callable[[Column, Column], Column],
+    rounds: int,
+) -> DataFrame:
+    """Message passing for a fixed number of rounds over a ``state`` column: ``id, state``.
+
+    ``init`` gives each vertex its starting state (an expression over the
+    vertex columns). Each round sends ``to_dst`` and ``to_src`` (expressions
+    over the ``src``, ``edge`` and ``dst`` structs, where the vertex structs
+    carry ``state``), aggregates the messages per receiver with ``agg`` and sets
+    ``state = update(state, msg)``; a vertex without messages keeps its state.
+    Each round is checkpointed, so the plan does not grow with the rounds.
+    """
+    state = cut_lineage(vertices.select("id", init.alias("state")))
+    for _ in range(rounds):
+        msgs = aggregate_messages(state, edges, to_dst, to_src, agg)
+        joined = state.join(msgs, "id", "left")
+        new = F.when(F.col("msg").isNull(), F.col("state")).otherwise(update(F.col("state"), F.col("msg")))
+        state = cut_lineage(joined.select("id", new.alias("state")))
+    return state
+
+
 # ---------------------------------------------------------------------------
 # Connected components.
 

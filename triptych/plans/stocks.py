@@ -180,7 +180,9 @@ WITH fsplit AS (
   FROM records WHERE shares IS NOT NULL GROUP BY ticker
 ), cur AS (
   SELECT trade_date, ticker, open, close, low, high, volume, loaded_at FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at DESC, close DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at DESC, close DESC,
+                                       open DESC NULLS LAST, low DESC NULLS LAST, high DESC NULLS LAST,
+                                       volume DESC NULLS LAST) AS rn
     FROM prices WHERE close IS NOT NULL) WHERE rn = 1
 ), pstats AS (
   SELECT ticker, count(*) AS n_days, avg(close) AS p_mean, min(close) AS p_min, max(close) AS p_max,

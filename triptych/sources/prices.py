@@ -9,9 +9,11 @@ matched exactly: case and white space matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.functions.text import parse_decimal, split_fields
+
 PRICE_COLUMNS = ("trade_date", "ticker", "open", "close", "low", "high", "volume", "loaded_at")
 
 # The order in which competing deliveries of one ticker and day are ranked:
@@ -54,3 +56,24 @@ def quarantine_prices(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("close").isNull()).select(
         *PRICE_COLUMNS, F.lit("null_close").alias("reason")
     )
+
+
+def read_price_text(spark: SparkSession, path: str, ticker_field: int = 1, close_field: int = 3) -> DataFrame:
+    """Read comma-separated price lines into ``ticker, close``.
+
+    The ticker and close sit at the given zero-based positions. A line that is
+    too short or whose close is not a number (a header, for example) is an
+    error naming the line, since a silently dropped price would change every
+    statistic of its ticker.
+    """
+    lines = spark.read.text(path).where(F.col("value") != "")
+    fields = split_fields(F.col("value"))
+    close = parse_decimal(F.get(fields, close_field))
+    bad = (F.size(fields) <= F.lit(max(ticker_field, close_field))) | close.isNull()
+    return lines.select(
+        F.get(fields, ticker_field).alias("ticker"),
+        F.when(bad, F.raise_error(F.concat(F.lit("unreadable price line: "), F.col("value"))))
+        .otherwise(close)
+        .cast("double")
+        .alias("close"),
+    )

@@ -15,8 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from triptych.operators import graph
 from triptych.sources.edges import edge_table, quarantine_weighted_edges, usable_weighted_edges
-from triptych.streaming.stocks import _file_stream
-from triptych.streaming.tables import latest, read_batches, run_until_caught_up, write_batch
+from triptych.streaming.tables import file_stream, latest, read_batches, run_until_caught_up, write_batch
 
 LABEL_SCHEMA = StructType([StructField("id", LongType()), StructField("component", LongType())])
 DISTANCE_SCHEMA = StructType([StructField("id", LongType()), StructField("distance", DoubleType())])
@@ -77,7 +76,7 @@ def streaming_components(
     Returns the current ``id, component``.
     """
     out = out_dir.rstrip("/")
-    stream = edge_table(_file_stream(spark, edges_source, files_per_batch))
+    stream = edge_table(file_stream(spark, edges_source, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         labels = latest(read_batches(spark, f"{out}/labels", LABEL_SCHEMA, before=batch_id), ["id"])
@@ -128,7 +127,7 @@ def streaming_shortest_paths(
     (NULL when unreachable).
     """
     out = out_dir.rstrip("/")
-    stream = _file_stream(spark, edges_source, files_per_batch)
+    stream = file_stream(spark, edges_source, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(quarantine_weighted_edges(batch), f"{out}/rejected", batch_id)

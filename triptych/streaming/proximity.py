@@ -17,8 +17,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from triptych.operators.spatial import assign_cells, search_cell_size
 from triptych.sources.points import classify_point_lines
-from triptych.streaming.stocks import _file_stream
-from triptych.streaming.tables import read_batches, run_until_caught_up, write_batch
+from triptych.streaming.tables import file_stream, read_batches, run_until_caught_up, write_batch
 
 POSITION_SCHEMA = StructType(
     [StructField("name", StringType()), StructField("x", DoubleType()), StructField("y", DoubleType())]
@@ -97,7 +96,7 @@ def streaming_proximity_pairs(
     distance``.
     """
     out = out_dir.rstrip("/")
-    stream = _file_stream(spark, lines_source, files_per_batch)
+    stream = file_stream(spark, lines_source, files_per_batch)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         good = classify_point_lines(batch).where(F.col("reason").isNull()).select("name", "x", "y").distinct()

@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 )
 
 from triptych.sources.fundamentals import classify_fundamental_lines, parse_fundamental_fields
-from triptych.streaming.tables import latest, read_batches, run_until_caught_up, write_batch
+from triptych.streaming.tables import file_stream, latest, read_batches, run_until_caught_up, write_batch
 
 PRICE_STATS_SCHEMA = StructType(
     [
@@ -76,14 +76,6 @@ AUDIT_FLAGS_SCHEMA = StructType(
 )
 
 
-def _file_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
-
-
 def _price_rows(prices: DataFrame) -> DataFrame:
     # Usable deliveries as plain numbers: trading day (days since epoch),
     # arrival (microseconds since epoch) and close.
@@ -134,7 +126,7 @@ def streaming_price_stats(
     current statistics: ``ticker, n_days, p_mean, p_min, p_max, p_var``.
     """
     out = out_dir.rstrip("/")
-    rows = _price_rows(_file_stream(spark, prices_source, files_per_batch))
+    rows = _price_rows(file_stream(spark, prices_source, files_per_batch))
     stats = rows.groupBy("ticker").applyInPandasWithState(
         _price_stats_step, PRICE_STATS_SCHEMA, PRICE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
@@ -199,11 +191,11 @@ def incremental_stock_report(
     current report.
     """
     out = out_dir.rstrip("/")
-    prices = _price_rows(_file_stream(spark, prices_source, files_per_batch)).select(
+    prices = _price_rows(file_stream(spark, prices_source, files_per_batch)).select(
         F.lit("p").alias("kind"), "ticker", "day", "loaded", "close",
         F.lit(None).cast("string").alias("line"), F.lit(None).cast("double").alias("shares"),
     )
-    fundamentals = _good_fundamentals(_file_stream(spark, fundamentals_source, files_per_batch)).select(
+    fundamentals = _good_fundamentals(file_stream(spark, fundamentals_source, files_per_batch)).select(
         F.lit("f").alias("kind"), "ticker",
         F.lit(None).cast("int").alias("day"), F.lit(None).cast("bigint").alias("loaded"),
         F.lit(None).cast("double").alias("close"), "line", "shares",
@@ -235,7 +227,7 @@ def streaming_stock_audit(
     fundamentals_records, price_tickers, fundamentals_tickers, matched_tickers``.
     """
     out = out_dir.rstrip("/")
-    prices = _file_stream(spark, prices_source, files_per_batch).select(
+    prices = file_stream(spark, prices_source, files_per_batch).select(
         "ticker",
         F.lit(1).alias("price_row"),
         F.lit(0).alias("fund_row"),
@@ -243,7 +235,7 @@ def streaming_stock_audit(
         F.lit(False).alias("good"),
         F.lit(False).alias("usable"),
     )
-    lines = classify_fundamental_lines(_file_stream(spark, fundamentals_source, files_per_batch))
+    lines = classify_fundamental_lines(file_stream(spark, fundamentals_source, files_per_batch))
     fields = parse_fundamental_fields(F.col("line"))
     good = F.col("reason").isNull()
     fundamentals = lines.select(

@@ -83,6 +83,19 @@ def run_until_caught_up(
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def file_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files at ``source`` (a folder or a pattern).
+
+    The schema is taken from the files present at start; ``files_per_batch``
+    bounds how many new files one micro-batch takes.
+    """
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
+
+
 def single_file_pattern(path: str) -> str:
     """A glob that matches exactly the file ``path``.
 
