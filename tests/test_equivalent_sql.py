@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every query with equivalent SQL returns the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def _cases():
 
 @pytest.mark.parametrize("module,query,sql", list(_cases()))
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_query_matches_reference_sql(spark, data_dir, module, query, sql, scale):
+def test_query_matches_equivalent_sql(spark, data_dir, module, query, sql, scale):
     tables = f"{data_dir}/{scale}"
     df = getattr(module, query)(spark, tables)
     cols, expected = duckdb_rows(tables, sql)
@@ -30,7 +30,7 @@ def test_query_matches_reference_sql(spark, data_dir, module, query, sql, scale)
 
 
 @pytest.mark.parametrize("module,query,sql", list(_cases()))
-def test_query_matches_reference_sql_on_odd_rows(spark, data_dir, module, query, sql):
+def test_query_matches_equivalent_sql_on_odd_rows(spark, data_dir, module, query, sql):
     tables = f"{data_dir}/odd"
     df = getattr(module, query)(spark, tables)
     _, expected = duckdb_rows(tables, sql)

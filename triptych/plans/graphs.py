@@ -2,7 +2,7 @@
 
 ``edges`` is an unweighted undirected graph; ``weighted_edges`` another one
 whose rows with a NULL or negative weight are rejected. Distances are measured
-from vertex 0. Beside each query is reference SQL (DuckDB dialect, over a view
+from vertex 0. Beside each query is equivalent SQL (DuckDB dialect, over a view
 per table), recursive where the answer is a fixed point, for tests.
 """
 
@@ -139,7 +139,7 @@ def shortest_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 CLEAN_EDGES_SQL = """
 SELECT least(src, dst) AS a, greatest(src, dst) AS b, count(*) AS n_rows FROM edges GROUP BY 1, 2

@@ -3,7 +3,7 @@
 Each function takes the session and the folder and returns a DataFrame.
 Points are the clean, uniquely named points of the landed lines; pairs are
 points within 0.95 of each other, found through a unit grid. Beside each query
-is reference SQL (DuckDB dialect, over a view per table) that states the same
+is equivalent SQL (DuckDB dialect, over a view per table) that states the same
 result by brute force, for tests.
 """
 
@@ -144,7 +144,7 @@ def proximity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). Clean points first, then each query by brute force.
+# Equivalent SQL (DuckDB). Clean points first, then each query by brute force.
 
 CLEAN_POINTS_SQL = r"""
 WITH split AS (

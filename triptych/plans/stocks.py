@@ -2,7 +2,7 @@
 
 Fundamentals records are the distinct good lines of the landed files; current
 prices are the feed merged to one row per ticker and day. Beside each query is
-reference SQL (DuckDB dialect, over a view per table) stating the same result
+equivalent SQL (DuckDB dialect, over a view per table) stating the same result
 directly, for tests.
 """
 
@@ -152,7 +152,7 @@ def stock_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 _DECIMAL = r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
 

@@ -39,8 +39,8 @@ def classify_point_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     fields = split_fields(F.col(line))
     name = trimmed_field(fields, 0)
-    x = parse_decimal(trimmed_field(fields, 1))
-    y = parse_decimal(trimmed_field(fields, 2))
+    x = parse_decimal(F.get(fields, 1))
+    y = parse_decimal(F.get(fields, 2))
     reason = (
         F.when(strip_space(F.col(line)) == "", F.lit("empty"))
         .when(F.size(fields) != 3, F.lit("field_count"))
@@ -50,16 +50,19 @@ def classify_point_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select("*", name.alias("name"), x.alias("x"), y.alias("y"), reason.alias("reason"))
 
 
-def _good(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select("name", "x", "y")
-
-
-def _positions_per_name(good: DataFrame) -> DataFrame:
-    # A name has one position exactly when its least and greatest x agree and
-    # so do its y. Plain numeric aggregates combine partially in each task, so
-    # a name repeated on many lines never gathers in one task.
-    return good.groupBy("name").agg(
-        F.min("x").alias("x"), F.max("x").alias("x_hi"), F.min("y").alias("y"), F.max("y").alias("y_hi")
+def _positions_per_name(classified: DataFrame) -> DataFrame:
+    # A name has one position exactly when the least and greatest x of its
+    # good lines agree and so do their y. Plain numeric aggregates combine
+    # partially in each task, so a name repeated on many lines never gathers
+    # in one task. Bad lines are masked inside the aggregates rather than
+    # filtered first, so the parse is evaluated once per line in generated code
+    # instead of being copied into a filter.
+    good = F.col("reason").isNull()
+    return classified.groupBy("name").agg(
+        F.min(F.when(good, F.col("x"))).alias("x"),
+        F.max(F.when(good, F.col("x"))).alias("x_hi"),
+        F.min(F.when(good, F.col("y"))).alias("y"),
+        F.max(F.when(good, F.col("y"))).alias("y_hi"),
     )
 
 
@@ -69,7 +72,7 @@ def _one_position() -> F.Column:
 
 def conflicting_names(classified: DataFrame) -> DataFrame:
     """Names that good lines place at two or more different positions."""
-    per_name = _positions_per_name(_good(classified))
+    per_name = _positions_per_name(classified)
     return per_name.where(~_one_position()).select("name")
 
 
@@ -79,7 +82,7 @@ def unique_points(candidates: DataFrame) -> DataFrame:
     Rows with a NULL field are dropped, equal rows count once, and a name seen
     at two or more different positions is dropped.
     """
-    complete = candidates.select("name", "x", "y").dropna()
+    complete = candidates.select("name", "x", "y").dropna().withColumn("reason", F.lit(None).cast("string"))
     return _unambiguous(_positions_per_name(complete))
 
 
@@ -94,7 +97,7 @@ def _unambiguous(per_name: DataFrame) -> DataFrame:
 
 def points_from_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """One clean point per unambiguous name: ``name, x, y`` with a declared schema."""
-    return _unambiguous(_positions_per_name(_good(classify_point_lines(lines, line))))
+    return _unambiguous(_positions_per_name(classify_point_lines(lines, line)))
 
 
 def quarantine_point_lines(lines: DataFrame, line: str = "line") -> DataFrame:

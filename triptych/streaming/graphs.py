@@ -136,7 +136,13 @@ def streaming_shortest_paths(
         pairs = read_batches(spark, f"{out}/pairs", PAIR_SCHEMA).drop("batch_id")
         new_pairs = read_batches(spark, f"{out}/pairs", PAIR_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
         dist = latest(read_batches(spark, f"{out}/distances", DISTANCE_SCHEMA, before=batch_id), ["id"])
-        write_batch(lower_distances(dist, pairs, new_pairs, source), f"{out}/distances", batch_id)
+        if dist.isEmpty():
+            # Nothing is reached yet: solve the whole graph at once, with the
+            # chain contraction the batch algorithm uses.
+            lowered = graph.shortest_paths(pairs, source).where(F.col("distance").isNotNull())
+        else:
+            lowered = lower_distances(dist, pairs, new_pairs, source)
+        write_batch(lowered, f"{out}/distances", batch_id)
 
     run_until_caught_up(stream, upsert, f"{out}/checkpoint")
     pairs = read_batches(spark, f"{out}/pairs", PAIR_SCHEMA)
