@@ -32,7 +32,7 @@ def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.current_prices(_prices(spark, tables_dir))
+    return feed.current_closes(_prices(spark, tables_dir))
 
 
 def split_fundamental_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def avg_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price feed merged into one current row per ticker and trading day."""
-    return _current(spark, tables_dir)
+    return feed.current_prices(_prices(spark, tables_dir))
 
 
 def quarantine_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def run_stock_report_job(fundamental_lines: DataFrame, prices: DataFrame, output
     write_table(fund.quarantine_fundamental_lines(fundamental_lines), f"{out}/quarantine_fundamentals")
     write_table(feed.quarantine_prices(prices), f"{out}/quarantine_prices")
     records = fund.fundamentals_from_lines(fundamental_lines)
-    report = stocks.stock_report(feed.current_prices(prices), records)
+    report = stocks.stock_report(feed.current_closes(prices), records)
     write_table(report, f"{out}/report_table")
     stored = spark.read.parquet(f"{out}/report_table")
     write_lines(stocks.format_stock_report(stored), f"{out}/report")

@@ -51,6 +51,21 @@ def current_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def current_closes(prices: DataFrame) -> DataFrame:
+    """The current close per (ticker, trade_date): ``ticker, trade_date, close``.
+
+    Deliveries that tie on arrival and close carry the same close, so ranking
+    on those two alone gives the same closes as :func:`current_prices` while
+    the scan reads four columns instead of eight.
+    """
+    best = (
+        usable_prices(prices)
+        .groupBy("ticker", "trade_date")
+        .agg(F.max(F.struct("loaded_at", "close")).alias("best"))
+    )
+    return best.select("ticker", "trade_date", F.col("best.close").alias("close"))
+
+
 def quarantine_prices(prices: DataFrame) -> DataFrame:
     """Feed rows without a close, as stored, with ``reason = 'null_close'``."""
     return prices.where(F.col("close").isNull()).select(
