@@ -213,36 +213,42 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    # Done when every link joins a centre to a leaf, each leaf has one centre
-    # and no centre is a leaf: then every component is one star around its
-    # smallest id, which both steps leave unchanged.
-    roles = links.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("b").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")),
-                F.struct(F.col("a").alias("v"), F.lit(0).alias("leaf"), F.lit(1).alias("centre")),
-            )
+def _is_parent_forest(links: DataFrame) -> bool:
+    # Every vertex that appears as ``b`` has exactly one link to a smaller
+    # ``a``: the links are then a forest of parent pointers whose roots are the
+    # least ids of their components.
+    counts = links.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("b").alias("children")).first()
+    return counts["n"] == counts["children"]
+
+
+def _jump_to_roots(parents: DataFrame) -> DataFrame:
+    # Pointer jumping: each vertex replaces its parent by its grandparent until
+    # no parent changes, which takes rounds logarithmic in the tree depth.
+    parents = cut_lineage(parents.select("a", "b"))
+    while True:
+        grand = parents.select(F.col("b").alias("a"), F.col("a").alias("grand"))
+        step = parents.join(grand, "a", "left").select(
+            F.coalesce(F.col("grand"), F.col("a")).alias("a"),
+            "b",
+            F.col("grand").isNotNull().alias("moved"),
         )
-    )
-    per_vertex = roles.groupBy("v").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
-    broken = per_vertex.where((F.col("leaf") > 1) | ((F.col("leaf") >= 1) & (F.col("centre") == 1)))
-    return broken.isEmpty()
+        parents = cut_lineage(step)
+        if parents.where("moved").isEmpty():
+            return parents.select("a", "b")
 
 
-def component_links(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Leaf-to-centre links once every component is a star: ``a`` (centre, the least id), ``b``.
+def component_links(pairs: DataFrame) -> DataFrame:
+    """Links from every non-least vertex to the least id of its component: ``a``, ``b``.
 
     ``pairs`` holds unordered pairs ``a <= b``; self-loops are ignored.
+    Large-star and small-star steps alternate until every vertex has a single
+    smaller parent; pointer jumping then flattens the resulting trees.
     """
     links = cut_lineage(pairs.where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
+    while True:
         links = cut_lineage(_small_star(_large_star(links)))
-        if _is_star_forest(links):
-            break
-    return links
+        if _is_parent_forest(links):
+            return _jump_to_roots(links)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
