@@ -121,3 +121,12 @@ def test_approx_pair_count_from_a_sample(spark):
     exact = len(_brute(rows, 0.95))
     estimate = spatial.approx_pair_count(_points(spark, rows), 0.95, sample_points=1500).first().n_pairs
     assert abs(estimate - exact) <= 0.1 * exact
+
+
+def test_distance_bands(spark):
+    pairs = spark.createDataFrame(
+        [("a", "b", 0.0), ("a", "c", 0.04), ("b", "c", 0.07), ("c", "d", 0.95)],
+        "name_a string, name_b string, distance double",
+    )
+    bands = sorted((round(r.band_start, 2), r.n_pairs) for r in spatial.distance_bands(pairs).collect())
+    assert bands == [(0.0, 2), (0.05, 1), (0.95, 1)]

@@ -69,3 +69,17 @@ def test_approx_distinct_tickers(spark, inputs):
     tickers = fund.fundamentals_from_lines(fund_lines).select("ticker")
     row = stocks.approx_distinct_tickers(prices, tickers).first()
     assert (row.price_tickers, row.fundamentals_tickers) == (5.0, 5.0)
+
+
+def test_price_feed_quality(spark):
+    d = datetime.date(2015, 1, 2)
+    t = datetime.datetime
+    rows = [
+        (d, "AAA", 1.0, 10.0, 1.0, 1.0, 5, t(2015, 1, 2, 22)),
+        (d, "AAA", 1.0, 10.0, 1.0, 1.0, 5, t(2015, 1, 2, 22)),  # exact repeat
+        (d, "AAA", 1.0, 11.0, 1.0, 1.0, 5, t(2015, 3, 1)),  # correction, 58 days late
+        (datetime.date(2015, 1, 5), "AAA", 1.0, None, 1.0, 1.0, 5, t(2015, 1, 5, 21)),
+        (d, "BBB", 1.0, 3.0, 1.0, 1.0, 5, t(2015, 1, 3, 1)),
+    ]
+    quality = {r.ticker: tuple(r)[1:] for r in stocks.price_feed_quality(spark.createDataFrame(rows, PRICE_DDL)).collect()}
+    assert quality == {"AAA": (4, 1, 1, 1, 1, 58), "BBB": (1, 0, 0, 0, 0, 1)}

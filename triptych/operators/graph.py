@@ -313,13 +313,15 @@ def component_sizes(edges: DataFrame) -> DataFrame:
 
 
 def weighted_adjacency(pairs: DataFrame) -> DataFrame:
-    """Both directions of every non-loop pair with its least weight, hash-partitioned by ``src``.
+    """Both directions of every non-loop pair with its least weight: ``src, dst, weight``.
 
-    Checkpointed with its partitioning, so each relaxation round joins its
-    frontier to it without shuffling the edges again.
+    The rows stay spread by vertex pair rather than grouped by ``src``: a hub
+    holding a large share of the edges then spans many tasks. A small frontier
+    is broadcast to all of them; a large one is joined with a shuffle, where
+    adaptive execution splits a hot key.
     """
     least = pairs.groupBy("a", "b").agg(F.min("weight").alias("weight"))
-    return cut_lineage(_symmetric(least, "weight").repartition("src"))
+    return cut_lineage(_symmetric(least, "weight"))
 
 
 def relax(adjacency: DataFrame, dist: DataFrame, max_rounds: int | None = None) -> DataFrame:

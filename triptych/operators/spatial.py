@@ -276,6 +276,24 @@ def distinct_distances(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("distance").agg(F.count(F.lit(1)).alias("n_pairs"))
 
 
+def distance_bands(pairs: DataFrame, width: float = 0.05) -> DataFrame:
+    """Pairs per distance band ``[k * width, (k + 1) * width)``: ``band_start, band_end, n_pairs``.
+
+    Shows how pair distances spread below the radius, for sizing output and
+    spotting stacks of coincident points (a crowded first band). A distance
+    within 1e-9 band widths below an edge counts in the band above, so that
+    exact multiples of the width are not lost to rounding (0.95 / 0.05 is
+    18.999... in binary floating point).
+    """
+    band = F.floor(F.col("distance") / F.lit(float(width)) + F.lit(1e-9))
+    counts = pairs.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("n_pairs"))
+    return counts.select(
+        (F.col("band") * F.lit(float(width))).alias("band_start"),
+        ((F.col("band") + 1) * F.lit(float(width))).alias("band_end"),
+        "n_pairs",
+    )
+
+
 def _both_ends(pairs: DataFrame) -> DataFrame:
     # Each pair seen from both of its points: name, other, distance.
     return pairs.select(

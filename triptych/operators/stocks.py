@@ -249,3 +249,34 @@ def approx_distinct_tickers(prices: DataFrame, good_tickers: DataFrame, rsd: flo
         F.approx_count_distinct(F.when(F.col("side") == "p", F.col("ticker")), rsd).cast("double").alias("price_tickers"),
         F.approx_count_distinct(F.when(F.col("side") == "f", F.col("ticker")), rsd).cast("double").alias("fundamentals_tickers"),
     )
+
+
+def price_feed_quality(prices: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per-ticker health of the price feed.
+
+    Columns: ``ticker, delivered_rows, null_closes, repeated_rows,
+    corrected_days, late_rows, max_delay_days``. A repeated row is an exact
+    copy of another delivery; a corrected day has two or more different closes;
+    a late row arrived more than ``late_after_days`` days after its trading day.
+    Three aggregates, each combined inside tasks before its shuffle: per
+    identical row, per ticker and day, then per ticker.
+    """
+    copies = prices.groupBy(*prices.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Whole UTC days from the trading day to the arrival, whatever the session time zone.
+    delay = F.floor(F.unix_seconds("loaded_at") / 86400) - F.unix_date("trade_date")
+    per_day = copies.groupBy("ticker", "trade_date").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("close").isNull(), F.col("n")).otherwise(0)).alias("null_closes"),
+        F.sum(F.col("n") - 1).alias("repeated"),
+        F.count_distinct("close").alias("closes"),
+        F.sum(F.when(delay > late_after_days, F.col("n")).otherwise(0)).alias("late"),
+        F.max(delay).alias("max_delay"),
+    )
+    return per_day.groupBy("ticker").agg(
+        F.sum("rows").cast("bigint").alias("delivered_rows"),
+        F.sum("null_closes").cast("bigint").alias("null_closes"),
+        F.sum("repeated").cast("bigint").alias("repeated_rows"),
+        F.count_if(F.col("closes") > 1).alias("corrected_days"),
+        F.sum("late").cast("bigint").alias("late_rows"),
+        F.max("max_delay").cast("bigint").alias("max_delay_days"),
+    )

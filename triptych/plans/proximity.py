@@ -89,6 +89,11 @@ def distinct_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.distinct_distances(_pairs(spark, tables_dir))
 
 
+def distance_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs within 0.95 counted per distance band 0.05 wide."""
+    return spatial.distance_bands(_pairs(spark, tables_dir), 0.05)
+
+
 def point_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many other points lie within 0.95 of each point."""
     points = _points(spark, tables_dir)
@@ -246,6 +251,12 @@ DISTINCT_DISTANCES_SQL = CLEAN_POINTS_SQL + """
 SELECT distance, count(*) AS n_pairs FROM pairs GROUP BY distance
 """
 
+DISTANCE_BANDS_SQL = CLEAN_POINTS_SQL + """
+SELECT floor(distance / 0.05 + 1e-9) * 0.05 AS band_start, (floor(distance / 0.05 + 1e-9) + 1) * 0.05 AS band_end,
+       count(*) AS n_pairs
+FROM pairs GROUP BY floor(distance / 0.05 + 1e-9)
+"""
+
 POINT_NEIGHBOR_COUNTS_SQL = CLEAN_POINTS_SQL + """
 SELECT p.name, count(e.other) AS n_neighbors
 FROM points p LEFT JOIN (

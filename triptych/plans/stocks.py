@@ -111,6 +111,11 @@ def ticker_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.ticker_coverage(_current(spark, tables_dir), _records(spark, tables_dir))
 
 
+def price_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ticker feed health: rows, missing closes, repeats, corrected days, late rows."""
+    return stocks.price_feed_quality(_prices(spark, tables_dir))
+
+
 def approx_distinct_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tickers on each side, without an exact distinct count."""
     lines = _lines(spark, tables_dir)
@@ -290,3 +295,20 @@ SELECT (SELECT count(*) FROM prices) AS price_records,
        (SELECT count(*) FROM price_tickers p JOIN fund_tickers f ON f.ticker = p.ticker
          WHERE f.usable_records > 0) AS matched_tickers
 """
+
+PRICE_FEED_QUALITY_SQL = """
+WITH copies AS (
+  SELECT trade_date, ticker, open, close, low, high, volume, loaded_at, count(*) AS n
+  FROM prices GROUP BY ALL
+), per_day AS (
+  SELECT ticker, trade_date, sum(n) AS rows_, sum(CASE WHEN close IS NULL THEN n ELSE 0 END) AS null_closes,
+         sum(n - 1) AS repeated, count(DISTINCT close) AS closes,
+         sum(CASE WHEN CAST(floor(epoch(loaded_at) / 86400) AS BIGINT) - (trade_date - DATE '1970-01-01') > 7
+                  THEN n ELSE 0 END) AS late,
+         max(CAST(floor(epoch(loaded_at) / 86400) AS BIGINT) - (trade_date - DATE '1970-01-01')) AS max_delay
+  FROM copies GROUP BY ticker, trade_date
+)
+SELECT ticker, sum(rows_) AS delivered_rows, sum(null_closes) AS null_closes, sum(repeated) AS repeated_rows,
+       count(*) FILTER (WHERE closes > 1) AS corrected_days, sum(late) AS late_rows, max(max_delay) AS max_delay_days
+FROM per_day GROUP BY ticker
+"""
