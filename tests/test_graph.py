@@ -182,3 +182,14 @@ def test_propagate_matches_capped_spreading(spark):
     got = {r.id: r.state for r in state.collect()}
     want = {r.id: r.label for r in graph.min_label_within_hops(edges, 5).collect()}
     assert got == want
+
+
+def test_renaming_vertices_keeps_distances(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(40), rng.randrange(40), float(rng.randrange(1, 9))) for _ in range(90)]
+    rows.append((0, 1, 1.0))
+    # An order-changing renaming: v -> 1000 - 3v, so vertex 0 becomes 1000.
+    renamed = [(1000 - 3 * a, 1000 - 3 * b, w) for a, b, w in rows]
+    plain = _distances(spark, rows, source=0)
+    moved = _distances(spark, renamed, source=1000)
+    assert {1000 - 3 * v: d for v, d in plain.items()} == pytest.approx(moved)

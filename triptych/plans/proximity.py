@@ -9,6 +9,7 @@ result by brute force, for tests.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from triptych.operators import spatial
@@ -135,8 +136,13 @@ def run_proximity_job(
     spark = lines.sparkSession
     out = output_dir.rstrip("/")
     write_table(_quarantine(lines), f"{out}/quarantine")
-    pairs = spatial.distance_join(points_from_lines(lines), max_dist, cell_size)
-    write_table(pairs, f"{out}/pair_table")
+    # The clean points feed both the dense-cell survey and the join; keep them
+    # (one row per name) rather than parsing every line twice.
+    points = points_from_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(spatial.distance_join(points, max_dist, cell_size), f"{out}/pair_table")
+    finally:
+        points.unpersist()
     stored = spark.read.parquet(f"{out}/pair_table")
     write_lines(spatial.format_pairs(stored), f"{out}/pairs")
     return spatial.distance_stats(stored)
