@@ -193,3 +193,12 @@ def test_renaming_vertices_keeps_distances(spark):
     plain = _distances(spark, rows, source=0)
     moved = _distances(spark, renamed, source=1000)
     assert {1000 - 3 * v: d for v, d in plain.items()} == pytest.approx(moved)
+
+
+def test_triplets_split_hub_rows(spark):
+    rows = [(0, i) for i in range(1, 30)] + [(5, 6), (6, 5), (77, 77)]
+    edges = _edges(spark, rows)
+    plain = sorted(tuple(r) for r in graph.graph_triplets(edges).collect())
+    split = sorted(tuple(r) for r in graph.graph_triplets(edges, hot_threshold=3).collect())
+    assert plain == split and len(split) == len(rows)
+    assert (0, 5, 29, 2) in split and (77, 77, 0, 0) in split

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triptych.operators.skew import HOT_KEY_ROWS, hot_keys, join_splitting_hot_keys
 from triptych.session import cut_lineage
 
 
@@ -91,14 +92,22 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def graph_triplets(edges: DataFrame) -> DataFrame:
-    """Every edge row, repeats kept, with both endpoints' degrees: ``src, dst, src_degree, dst_degree``."""
-    degrees = vertex_degrees(edges).select("id", "degree")
-    with_src = edges.select("src", "dst").join(
-        degrees.select(F.col("id").alias("src"), F.col("degree").alias("src_degree")), "src"
+def graph_triplets(edges: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every edge row, repeats kept, with both endpoints' degrees: ``src, dst, src_degree, dst_degree``.
+
+    Hub vertices (more than ``hot_threshold`` edge rows, found from the degree
+    table itself) join through a broadcast of their degree rows, so a hub's
+    edges are not funnelled into one task.
+    """
+    degrees = vertex_degrees(edges).select("id", "degree", "n_rows")
+    hot = hot_keys(degrees, "id", "n_rows", hot_threshold)
+    src_deg = degrees.select(F.col("id").alias("src"), F.col("degree").alias("src_degree"))
+    dst_deg = degrees.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
+    with_src = join_splitting_hot_keys(
+        edges.select("src", "dst"), src_deg, "src", None if hot is None else hot.withColumnRenamed("id", "src")
     )
-    with_both = with_src.join(
-        degrees.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree")), "dst"
+    with_both = join_splitting_hot_keys(
+        with_src, dst_deg, "dst", None if hot is None else hot.withColumnRenamed("id", "dst")
     )
     return with_both.select("src", "dst", "src_degree", "dst_degree")
 

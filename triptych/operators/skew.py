@@ -1,0 +1,44 @@
+"""Joining a large table to one-row-per-key attributes when a few keys are very hot.
+
+In a shuffle join every row of a key goes to one task, so a key that holds a
+third of the rows makes one task do a third of the work. The hottest keys are
+found from counts the caller already has, at most ``limit`` of them, so their
+attribute rows are a bounded list that is safe to broadcast. Rows of hot keys
+join against that broadcast list wherever they are; the rest join as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keys with more rows than this are treated as hot.
+HOT_KEY_ROWS = 100_000
+# At most this many keys are treated as hot; they are collected and broadcast.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(counts: DataFrame, key: str, count: str, threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame | None:
+    """The keys of ``counts`` whose ``count`` exceeds ``threshold``, the largest ``limit`` of them.
+
+    Returns a small DataFrame with the single column ``key``, or ``None`` when
+    no key is hot.
+    """
+    rows = counts.where(F.col(count) > threshold).orderBy(F.col(count).desc()).select(key).limit(limit).collect()
+    if not rows:
+        return None
+    return counts.sparkSession.createDataFrame([(r[0],) for r in rows], counts.select(key).schema)
+
+
+def join_splitting_hot_keys(big: DataFrame, attrs: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """Inner join of ``big`` with ``attrs`` (one row per ``key``), hot keys broadcast.
+
+    ``hot`` comes from :func:`hot_keys`; with ``None`` this is a plain join.
+    """
+    if hot is None:
+        return big.join(attrs, key)
+    hot = F.broadcast(hot)
+    hot_attrs = attrs.join(hot, key, "left_semi")
+    hot_part = big.join(hot, key, "left_semi").join(F.broadcast(hot_attrs), key)
+    cold_part = big.join(hot, key, "left_anti").join(attrs, key)
+    return hot_part.unionByName(cold_part)
