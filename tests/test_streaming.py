@@ -22,6 +22,12 @@ from triptych.streaming import stocks as stock_streams
 PARTS = 4
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    # Snapshot every other batch so reads that start from a snapshot are exercised.
+    monkeypatch.setattr("triptych.streaming.tables.SNAPSHOT_EVERY", 2)
+
+
 def _land(df, folder, parts, first_only):
     # Split rows into ``parts`` files by a stable hash; land the first half or the rest.
     from pyspark.sql import functions as F

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from triptych.operators import graph
 from triptych.sources.edges import edge_table, quarantine_weighted_edges, usable_weighted_edges
-from triptych.streaming.tables import file_stream, latest, read_batches, run_until_caught_up, write_batch
+from triptych.streaming.tables import current, file_stream, read_batches, run_until_caught_up, snapshot_if_due, write_batch
 
 LABEL_SCHEMA = StructType([StructField("id", LongType()), StructField("component", LongType())])
 DISTANCE_SCHEMA = StructType([StructField("id", LongType()), StructField("distance", DoubleType())])
@@ -79,11 +79,12 @@ def streaming_components(
     stream = edge_table(file_stream(spark, edges_source, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        labels = latest(read_batches(spark, f"{out}/labels", LABEL_SCHEMA, before=batch_id), ["id"])
+        labels = current(spark, f"{out}/labels", LABEL_SCHEMA, ["id"], before=batch_id)
         write_batch(merge_component_labels(labels, batch), f"{out}/labels", batch_id)
+        snapshot_if_due(spark, f"{out}/labels", LABEL_SCHEMA, ["id"], batch_id)
 
     run_until_caught_up(stream, upsert, f"{out}/checkpoint")
-    return latest(read_batches(spark, f"{out}/labels", LABEL_SCHEMA), ["id"])
+    return current(spark, f"{out}/labels", LABEL_SCHEMA, ["id"])
 
 
 def lower_distances(dist: DataFrame, pairs: DataFrame, new_pairs: DataFrame, source) -> DataFrame:
@@ -135,7 +136,7 @@ def streaming_shortest_paths(
         write_batch(new_pairs, f"{out}/pairs", batch_id)
         pairs = read_batches(spark, f"{out}/pairs", PAIR_SCHEMA).drop("batch_id")
         new_pairs = read_batches(spark, f"{out}/pairs", PAIR_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
-        dist = latest(read_batches(spark, f"{out}/distances", DISTANCE_SCHEMA, before=batch_id), ["id"])
+        dist = current(spark, f"{out}/distances", DISTANCE_SCHEMA, ["id"], before=batch_id)
         if dist.isEmpty():
             # Nothing is reached yet: solve the whole graph at once, with the
             # chain contraction the batch algorithm uses.
@@ -143,9 +144,10 @@ def streaming_shortest_paths(
         else:
             lowered = lower_distances(dist, pairs, new_pairs, source)
         write_batch(lowered, f"{out}/distances", batch_id)
+        snapshot_if_due(spark, f"{out}/distances", DISTANCE_SCHEMA, ["id"], batch_id)
 
     run_until_caught_up(stream, upsert, f"{out}/checkpoint")
     pairs = read_batches(spark, f"{out}/pairs", PAIR_SCHEMA)
     vertices = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    dist = latest(read_batches(spark, f"{out}/distances", DISTANCE_SCHEMA), ["id"])
+    dist = current(spark, f"{out}/distances", DISTANCE_SCHEMA, ["id"])
     return vertices.join(dist, "id", "left").select("id", "distance")

@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 )
 
 from triptych.sources.fundamentals import classify_fundamental_lines, parse_fundamental_fields
-from triptych.streaming.tables import file_stream, latest, read_batches, run_until_caught_up, write_batch
+from triptych.streaming.tables import current, file_stream, run_until_caught_up, snapshot_if_due, write_batch
 
 PRICE_STATS_SCHEMA = StructType(
     [
@@ -133,9 +133,10 @@ def streaming_price_stats(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/stats", batch_id)
+        snapshot_if_due(spark, f"{out}/stats", PRICE_STATS_SCHEMA, ["ticker"], batch_id)
 
     run_until_caught_up(stats, publish, f"{out}/checkpoint", "update")
-    return latest(read_batches(spark, f"{out}/stats", PRICE_STATS_SCHEMA), ["ticker"])
+    return current(spark, f"{out}/stats", PRICE_STATS_SCHEMA, ["ticker"])
 
 
 def _report_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -206,10 +207,11 @@ def incremental_stock_report(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/report", batch_id)
+        snapshot_if_due(spark, f"{out}/report", REPORT_CHANGE_SCHEMA, ["ticker"], batch_id)
 
     run_until_caught_up(changes, upsert, f"{out}/checkpoint", "update")
-    current = latest(read_batches(spark, f"{out}/report", REPORT_CHANGE_SCHEMA), ["ticker"])
-    return current.where("matched").select(*[f.name for f in REPORT_SCHEMA.fields])
+    report = current(spark, f"{out}/report", REPORT_CHANGE_SCHEMA, ["ticker"])
+    return report.where("matched").select(*[f.name for f in REPORT_SCHEMA.fields])
 
 
 def streaming_stock_audit(
@@ -256,11 +258,12 @@ def streaming_stock_audit(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/flags", batch_id)
+        snapshot_if_due(spark, f"{out}/flags", AUDIT_FLAGS_SCHEMA, ["ticker"], batch_id)
 
     run_until_caught_up(flags, upsert, f"{out}/checkpoint", "update")
-    current = latest(read_batches(spark, f"{out}/flags", AUDIT_FLAGS_SCHEMA), ["ticker"])
+    per_ticker = current(spark, f"{out}/flags", AUDIT_FLAGS_SCHEMA, ["ticker"])
     named = F.col("ticker").isNotNull()
-    return current.agg(
+    return per_ticker.agg(
         F.coalesce(F.sum("price_rows"), F.lit(0)).cast("bigint").alias("price_records"),
         F.coalesce(F.sum("fund_rows"), F.lit(0)).cast("bigint").alias("fundamentals_records"),
         F.count_if(named & F.col("priced")).alias("price_tickers"),

@@ -7,7 +7,10 @@ Together with the query's checkpoint (which records which input was consumed),
 a stopped job resumes from saved progress without losing or repeating input.
 
 A table of changes keyed by some columns is read back as its current state by
-taking, for each key, the row from the latest batch ("merge on read").
+taking, for each key, the row from the latest batch ("merge on read"). Every
+few batches that state is also written as a snapshot under ``_snapshots``, and
+reads start from the newest snapshot, so the cost of a read does not grow with
+the length of the history.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "_snapshots"
+# Every this many batches, a keyed table's current state is written as a snapshot.
+SNAPSHOT_EVERY = 16
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -59,6 +65,51 @@ def latest(log: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def _snapshot_ids(spark: SparkSession, table: str) -> list[int]:
+    # Completed snapshots only: a snapshot folder counts once Spark has marked
+    # its write as successful.
+    folder = f"{table.rstrip('/')}/{SNAPSHOTS}"
+    if not exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def current(
+    spark: SparkSession, table: str, schema: StructType, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """The latest row per key over the batches below ``before`` (all batches when ``None``).
+
+    Starts from the newest snapshot taken within that range and applies only
+    the batches written after it.
+    """
+    last = None if before is None else before - 1
+    taken = [i for i in _snapshot_ids(spark, table) if last is None or i <= last]
+    log = read_batches(spark, table, schema, before)
+    if taken:
+        upto = max(taken)
+        base = spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+        log = base.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint")).unionByName(
+            log.where(F.col(BATCH_COLUMN) > F.lit(upto))
+        )
+    return latest(log, keys)
+
+
+def snapshot_if_due(spark: SparkSession, table: str, schema: StructType, keys: list[str], batch_id: int) -> None:
+    """After every :data:`SNAPSHOT_EVERY` batches, write the current state of ``table``."""
+    if (batch_id + 1) % SNAPSHOT_EVERY:
+        return
+    state = current(spark, table, schema, keys, before=batch_id + 1)
+    state.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{SNAPSHOTS}/upto={batch_id}")
+
+
 def run_until_caught_up(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
