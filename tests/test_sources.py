@@ -136,3 +136,26 @@ def test_sql_over_views(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0)], "ticker string, close double")
     out = sql_over_views(spark, {"px": df}, "SELECT ticker, avg(close) AS m FROM px GROUP BY ticker").first()
     assert (out.ticker, out.m) == ("a", 2.0)
+
+
+def test_proximity_job_from_landed_text(spark, scratch):
+    from triptych.plans.proximity import run_proximity_job
+
+    landed = f"{scratch}/landed"
+    import os
+
+    os.makedirs(landed)
+    with open(f"{landed}/points-a.txt", "w") as f:
+        f.write("name,x,y\nPt00,0.0,0.0\nPt01,0.5,0.0\n")
+    with open(f"{landed}/points-b.txt", "w") as f:
+        f.write("Pt02,0.0,0.9\r\nPt03,5.0,5.0\r\nbad,1\r\n")
+    lines = read_landed_text(spark, landed)
+    assert {(r.source_file, r.line_no) for r in lines.where("line LIKE 'Pt02%'").collect()} == {("points-b.txt", 1)}
+    out = f"{scratch}/out"
+    for _ in range(2):  # a rerun replaces the output
+        stats = run_proximity_job(lines, out).first()
+    assert stats.n == 2  # Pt01 and Pt02 are sqrt(1.06) apart, beyond 0.95
+    written = sorted(r.value for r in spark.read.text(f"{out}/pairs").collect())
+    assert written == ["('Pt00', 'Pt01')", "('Pt00', 'Pt02')"]
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert reasons == ["bad_number", "field_count"]
