@@ -202,3 +202,10 @@ def test_triplets_split_hub_rows(spark):
     split = sorted(tuple(r) for r in graph.graph_triplets(edges, hot_threshold=3).collect())
     assert plain == split and len(split) == len(rows)
     assert (0, 5, 29, 2) in split and (77, 77, 0, 0) in split
+
+
+def test_component_sizes_with_a_split_hub(spark):
+    edges = _edges(spark, [(0, i) for i in range(1, 12)] + [(20, 21), (21, 21)])
+    plain = sorted(tuple(r) for r in graph.component_sizes(edges).collect())
+    split = sorted(tuple(r) for r in graph.component_sizes(edges, hot_threshold=2).collect())
+    assert plain == split == [(0, 12, 11), (20, 2, 2)]

@@ -98,3 +98,23 @@ def test_streaming_shortest_paths(spark, small, scratch):
     pairs = graph.undirected_min_weight_edges(usable_weighted_edges(small["weighted_edges"]))
     want = graph.shortest_paths(pairs, 0)
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_new_pairs_with_split_cells(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = [(f"k{i:03d}", rng.uniform(0, 0.9), rng.uniform(0, 0.9)) for i in range(40)]
+    rows += [(f"n{i:03d}", rng.uniform(-1, 2), rng.uniform(-1, 2)) for i in range(40)]
+    ddl = "name string, x double, y double"
+    known = spark.createDataFrame(rows[:40], ddl)
+    arrivals = spark.createDataFrame(rows[40:], ddl)
+    plain = sorted(tuple(r)[:2] for r in proximity_streams.new_pairs(known, arrivals, 0.95, None).collect())
+    split = sorted(tuple(r)[:2] for r in proximity_streams.new_pairs(known, arrivals, 0.95, 5).collect())
+    assert plain == split
+    want = set()
+    for i, (na, xa, ya) in enumerate(rows):
+        for nb, xb, yb in rows[i + 1 :]:
+            if (na.startswith("n") or nb.startswith("n")) and ((xa - xb) ** 2 + (ya - yb) ** 2) ** 0.5 <= 0.95:
+                want.add((min(na, nb), max(na, nb)))
+    assert set(split) == want and len(split) == len(want)

@@ -298,7 +298,7 @@ def min_label_within_hops(edges: DataFrame, hops: int = 5) -> DataFrame:
     return labels
 
 
-def component_sizes(edges: DataFrame) -> DataFrame:
+def component_sizes(edges: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
     """Vertices and distinct undirected edges (self-loops included) per component.
 
     Columns: ``component, n_vertices, n_edges``.
@@ -306,9 +306,12 @@ def component_sizes(edges: DataFrame) -> DataFrame:
     pairs = undirected_pairs(edges)
     labels = connected_components(edges)
     n_vertices = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
+    # Each distinct edge takes the component of its smaller end; a hub that is
+    # the smaller end of many edges joins its label through a broadcast.
+    ends = pairs.select(F.col("a").alias("id"))
+    per_end = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     n_edges = (
-        pairs.select(F.col("a").alias("id"))
-        .join(labels, "id")
+        join_splitting_hot_keys(ends, labels, "id", hot_keys(per_end, "id", "n", hot_threshold))
         .groupBy("component")
         .agg(F.count(F.lit(1)).alias("n_edges"))
     )

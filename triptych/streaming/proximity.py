@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from triptych.operators.spatial import assign_cells, search_cell_size
+from triptych.operators.spatial import HOT_CELL_ROWS, assign_cells, hot_cells, search_cell_size
 from triptych.sources.points import classify_point_lines
 from triptych.streaming.tables import file_stream, read_batches, run_until_caught_up, write_batch
 
@@ -29,13 +29,15 @@ PAIR_SCHEMA = StructType(
 _NEIGHBOURHOOD = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def new_pairs(known: DataFrame, arrivals: DataFrame, max_dist: float) -> DataFrame:
+def new_pairs(known: DataFrame, arrivals: DataFrame, max_dist: float, rows_per_block: int | None = HOT_CELL_ROWS) -> DataFrame:
     """Pairs within ``max_dist`` that involve at least one arrival, each once.
 
     ``known`` holds earlier points, ``arrivals`` the new ones (both ``name, x,
     y`` with unambiguous names). Arrivals probe their own and the eight
     surrounding cells of everything; a pair of two arrivals is kept in name
-    order only.
+    order only. The densest target cells (a bounded list) are split into
+    blocks by name, and probes into such a cell are copied to each block, so a
+    crowded cell is shared among tasks.
     """
     size = search_cell_size(max_dist, 1.0)
     probes = assign_cells(arrivals, size).select(
@@ -51,10 +53,22 @@ def new_pairs(known: DataFrame, arrivals: DataFrame, max_dist: float) -> DataFra
         ),
         size,
     )
+    hot = hot_cells(targets, rows_per_block) if rows_per_block else None
+    if hot is None:
+        probes = probes.withColumn("block", F.lit(0))
+        targets = targets.withColumn("block", F.lit(0))
+    else:
+        k = F.coalesce(F.col("n_blocks"), F.lit(1))
+        targets = targets.join(F.broadcast(hot), ["cell_x", "cell_y"], "left").select(
+            "*", F.pmod(F.xxhash64("name"), k).cast("int").alias("block")
+        ).drop("n_blocks")
+        probes = probes.join(F.broadcast(hot), ["cell_x", "cell_y"], "left").select(
+            "*", F.explode(F.sequence(F.lit(0), k - 1)).alias("block")
+        ).drop("n_blocks")
     dx = F.col("p_x") - F.col("x")
     dy = F.col("p_y") - F.col("y")
     distance = F.sqrt(dx * dx + dy * dy)
-    hits = probes.join(targets, ["cell_x", "cell_y"]).where(
+    hits = probes.join(targets, ["cell_x", "cell_y", "block"]).where(
         (F.col("p_name") != F.col("name"))
         & (~F.col("is_new") | (F.col("p_name") < F.col("name")))
         & (distance <= F.lit(float(max_dist)))
