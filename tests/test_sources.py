@@ -1,4 +1,8 @@
-"""Parsing landed lines: good lines, every reason a line is set aside, and text round trips."""
+"""Parsing landed lines: good lines, every reason a line is set aside, and text round trips.
+
+Every line, ticker and price here is made up for the tests, including the
+deliberately broken lines.
+"""
 
 from __future__ import annotations
 
@@ -141,6 +145,7 @@ def test_sql_over_views(spark):
 def test_proximity_job_from_landed_text(spark, scratch):
     from triptych.plans.proximity import run_proximity_job
 
+    # Two made-up landed files: one with a header, one with Windows line ends and a short line.
     landed = f"{scratch}/landed"
     import os
 

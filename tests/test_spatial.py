@@ -1,4 +1,7 @@
-"""Proximity search: hand-worked edge cases and agreement with brute force."""
+"""Proximity search: hand-worked edge cases and agreement with brute force.
+
+Points are made up for the tests or drawn from a seeded random generator.
+"""
 
 from __future__ import annotations
 

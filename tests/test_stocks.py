@@ -1,4 +1,7 @@
-"""Stock statistics and the audit on a small worked case."""
+"""Stock statistics and the audit on a small worked case.
+
+The tickers, share counts and prices are made up for the tests.
+"""
 
 from __future__ import annotations
 
