@@ -9,10 +9,13 @@ so a lost executor costs at most one round.
 * Connected components use the alternating large-star / small-star algorithm
   (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
   which needs a number of rounds logarithmic in the graph size rather than
-  proportional to its diameter, so long chains do not mean long runs.
+  proportional to its diameter, so long chains do not mean long runs; pointer
+  jumping finishes once every vertex has a single smaller parent.
 * Shortest paths use Bellman-Ford in which only vertices whose distance
   improved send in the next round; it stops when nothing improves, or after an
-  explicit number of rounds.
+  explicit number of rounds. Without a round cap, chains of low-degree
+  vertices are contracted first and restored afterwards, since relaxation
+  needs one round per edge of the longest shortest path.
 """
 
 from __future__ import annotations
