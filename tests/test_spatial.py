@@ -9,6 +9,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from triptych.operators import spatial
 
@@ -133,3 +135,21 @@ def test_distance_bands(spark):
     )
     bands = sorted((round(r.band_start, 2), r.n_pairs) for r in spatial.distance_bands(pairs).collect())
     assert bands == [(0.0, 2), (0.05, 1), (0.95, 1)]
+
+
+_coords = st.integers(min_value=-40, max_value=40).map(lambda v: v / 10)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    points=st.lists(st.tuples(_coords, _coords), min_size=0, max_size=25),
+    cell_size=st.sampled_from([None, 0.25, 1.0, 3.0]),
+    radius=st.sampled_from([0.0, 0.5, 0.95, 1.5]),
+    rows_per_block=st.sampled_from([None, 2, spatial.HOT_CELL_ROWS]),
+)
+def test_distance_join_property(spark, points, cell_size, radius, rows_per_block):
+    # Coordinates on a 0.1 grid make coincident points and points on cell edges common.
+    rows = [(f"p{i:02d}", x, y) for i, (x, y) in enumerate(points)]
+    got = _pairs(spark, rows, radius, cell_size, rows_per_block) if rows else {}
+    want = _brute(rows, radius)
+    assert got.keys() == want.keys()
