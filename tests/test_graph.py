@@ -6,6 +6,8 @@ import heapq
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from triptych.operators import graph
 
@@ -209,3 +211,26 @@ def test_component_sizes_with_a_split_hub(spark):
     plain = sorted(tuple(r) for r in graph.component_sizes(edges).collect())
     split = sorted(tuple(r) for r in graph.component_sizes(edges, hot_threshold=2).collect())
     assert plain == split == [(0, 12, 11), (20, 2, 2)]
+
+
+_ids = st.integers(min_value=-5, max_value=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(_ids, _ids), min_size=1, max_size=40))
+def test_components_property(spark, rows):
+    got = _components(spark, rows)
+    roots = _union_find(rows)
+    least = {}
+    for v, r in roots.items():
+        least[r] = min(least.get(r, v), v)
+    assert got == {v: least[r] for v, r in roots.items()}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(_ids, _ids, st.integers(min_value=0, max_value=9).map(float)), min_size=1, max_size=40))
+def test_shortest_paths_property(spark, rows):
+    got = _distances(spark, rows)
+    want = _dijkstra(rows, 0)
+    assert got.keys() == want.keys()
+    assert all((got[v] is None and want[v] is None) or got[v] == pytest.approx(want[v]) for v in want)
