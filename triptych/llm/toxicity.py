@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from triptych.llm import words as W
 
 # Labelled documents the model is fitted on, and words it may weigh: both bound its size.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 6_000
 FEATURES = 20_000
 MIN_DOCUMENTS = 3
 # Standard deviations by which a word must be over- or under-represented in toxic documents.
@@ -65,6 +65,24 @@ def _sentences(texts: pa.Array) -> tuple[W.Words, Sentences]:
     return words, Sentences(text[first], words.start[first], words.end[last] if len(first) else first, sentence, W.hashes(words))
 
 
+def _all_sentences(texts: pa.Array) -> Sentences:
+    # A few megabytes at a time: hashing takes many times the memory of the text.
+    parts, n_texts, n_sentences = [], 0, 0
+    for part in W.slices(pa.record_batch({"text": texts}), "text"):
+        found = _sentences(part.column("text"))[1]
+        parts.append(
+            (
+                (found.text + n_texts).astype(np.int32),
+                (found.word_sentence + n_sentences).astype(np.int32),
+                found.word_hash,
+            )
+        )
+        n_texts += part.num_rows
+        n_sentences += len(found.text)
+    text, sentence, hashed = (np.concatenate(x) for x in zip(*parts))
+    return Sentences(text, text[:0], text[:0], sentence, hashed)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -76,13 +94,14 @@ def _combined(p: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
 
 def fit(texts: pa.Array, labels: np.ndarray, features: int = FEATURES, steps: int = STEPS) -> Model:
     """Fit word weights to document labels through the noisy-or of sentences."""
-    _, found = _sentences(texts)
+    found = _all_sentences(texts)
     rate = float(np.clip(labels.mean() if len(labels) else 0, 1e-3, 0.999))
     start = float(np.log(rate / (1 - rate))) - 4
     if not len(found.text) or labels.min() == labels.max():
         return Model(np.zeros(0, dtype=np.uint64), np.zeros(0), start)
     # Words that stand out in toxic or in other documents, counted once a document.
     words, word = np.unique(found.word_hash, return_inverse=True)
+    word = word.astype(np.int32)
     once = np.unique(word.astype(np.int64) * len(texts) + found.text[found.word_sentence])
     word_of, text_of = once // len(texts), once % len(texts)
     total = np.bincount(word_of, minlength=len(words))
