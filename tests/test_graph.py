@@ -157,13 +157,10 @@ def test_degrees_and_triplets(spark):
     assert {(r.src, r.dst, r.src_degree, r.dst_degree) for r in triplets} >= {(1, 3, 2, 1), (4, 4, 0, 0)}
 
 
-def test_min_neighbor_and_message_passing(spark):
+def test_min_neighbor(spark):
     edges = _edges(spark, [(5, 3), (5, 9), (7, 7)])
     got = {r.id: (r.min_neighbor, r.label) for r in graph.min_neighbor_id(edges).collect()}
     assert got == {3: (5, 3), 5: (3, 3), 9: (5, 5), 7: (7, 7)}
-    vertices = graph.vertices_from_edges(edges)
-    msgs = graph.aggregate_messages(vertices, edges, graph.F.col("src.id"), graph.F.col("dst.id"), graph.F.min)
-    assert {r.id: r.msg for r in msgs.collect()} == {3: 5, 5: 3, 9: 5, 7: 7}
 
 
 def test_component_sizes_and_unreachable(spark):
@@ -174,18 +171,6 @@ def test_component_sizes_and_unreachable(spark):
     assert got == {5: 5, 6: 5, 7: 7}
 
 
-def test_propagate_matches_capped_spreading(spark):
-    edges = _edges(spark, [(i, i + 1) for i in range(7)])
-    vertices = graph.vertices_from_edges(edges)
-    F = graph.F
-    state = graph.propagate(
-        vertices, edges, F.col("id"), F.col("src.state"), F.col("dst.state"), F.min, F.least, rounds=5
-    )
-    got = {r.id: r.state for r in state.collect()}
-    want = {r.id: r.label for r in graph.min_label_within_hops(edges, 5).collect()}
-    assert got == want
-
-
 def test_renaming_vertices_keeps_distances(spark):
     rng = random.Random(4)
     rows = [(rng.randrange(40), rng.randrange(40), float(rng.randrange(1, 9))) for _ in range(90)]
@@ -197,20 +182,17 @@ def test_renaming_vertices_keeps_distances(spark):
     assert {1000 - 3 * v: d for v, d in plain.items()} == pytest.approx(moved)
 
 
-def test_triplets_split_hub_rows(spark):
+def test_triplets_of_a_hub(spark):
     rows = [(0, i) for i in range(1, 30)] + [(5, 6), (6, 5), (77, 77)]
     edges = _edges(spark, rows)
-    plain = sorted(tuple(r) for r in graph.graph_triplets(edges).collect())
-    split = sorted(tuple(r) for r in graph.graph_triplets(edges, hot_threshold=3).collect())
-    assert plain == split and len(split) == len(rows)
-    assert (0, 5, 29, 2) in split and (77, 77, 0, 0) in split
+    got = sorted(tuple(r) for r in graph.graph_triplets(edges).collect())
+    assert len(got) == len(rows)
+    assert (0, 5, 29, 2) in got and (77, 77, 0, 0) in got
 
 
-def test_component_sizes_with_a_split_hub(spark):
+def test_component_sizes_of_a_hub(spark):
     edges = _edges(spark, [(0, i) for i in range(1, 12)] + [(20, 21), (21, 21)])
-    plain = sorted(tuple(r) for r in graph.component_sizes(edges).collect())
-    split = sorted(tuple(r) for r in graph.component_sizes(edges, hot_threshold=2).collect())
-    assert plain == split == [(0, 12, 11), (20, 2, 2)]
+    assert sorted(tuple(r) for r in graph.component_sizes(edges).collect()) == [(0, 12, 11), (20, 2, 2)]
 
 
 _ids = st.integers(min_value=-5, max_value=30)
@@ -234,3 +216,26 @@ def test_shortest_paths_property(spark, rows):
     want = _dijkstra(rows, 0)
     assert got.keys() == want.keys()
     assert all((got[v] is None and want[v] is None) or got[v] == pytest.approx(want[v]) for v in want)
+
+
+def test_hubs_are_spread_over_tasks(spark):
+    # Two hubs with a third of the edges each; low thresholds stand in for large data.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    n = spark.range(60_000).repartition(8)
+    edges = n.selectExpr("id + 1 AS src", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 ELSE id END AS dst")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = graph.graph_triplets(edges).groupBy(graph.F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in rows) == 60_000
+    assert max(r["count"] for r in rows) < 15_000

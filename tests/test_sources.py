@@ -10,7 +10,6 @@ import datetime
 
 import pytest
 
-from triptych.plans.tables import sql_over_views
 from triptych.sources import fundamentals as fund
 from triptych.sources import points, prices
 from triptych.sources.edges import quarantine_weighted_edges, read_weighted_edge_text, usable_weighted_edges
@@ -136,12 +135,6 @@ def test_price_text(spark, scratch):
         read_price_text(spark, f"{scratch}/bad.csv").collect()
 
 
-def test_sql_over_views(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0)], "ticker string, close double")
-    out = sql_over_views(spark, {"px": df}, "SELECT ticker, avg(close) AS m FROM px GROUP BY ticker").first()
-    assert (out.ticker, out.m) == ("a", 2.0)
-
-
 def test_proximity_job_from_landed_text(spark, scratch):
     from triptych.plans.proximity import run_proximity_job
 

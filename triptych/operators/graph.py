@@ -20,12 +20,9 @@ so a lost executor costs at most one round.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triptych.operators.skew import HOT_KEY_ROWS, hot_keys, join_splitting_hot_keys
 from triptych.session import cut_lineage
 
 
@@ -95,61 +92,18 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def graph_triplets(edges: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
+def graph_triplets(edges: DataFrame) -> DataFrame:
     """Every edge row, repeats kept, with both endpoints' degrees: ``src, dst, src_degree, dst_degree``.
 
-    Hub vertices (more than ``hot_threshold`` edge rows, found from the degree
-    table itself) join through a broadcast of their degree rows, so a hub's
-    edges are not funnelled into one task.
+    The degrees are stored first, so both sides of each join are plain tables
+    and adaptive execution can split the edges of any number of hubs.
     """
-    degrees = vertex_degrees(edges).select("id", "degree", "n_rows")
-    hot = hot_keys(degrees, "id", "n_rows", hot_threshold)
-    src_deg = degrees.select(F.col("id").alias("src"), F.col("degree").alias("src_degree"))
-    dst_deg = degrees.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
-    with_src = join_splitting_hot_keys(
-        edges.select("src", "dst"), src_deg, "src", None if hot is None else hot.withColumnRenamed("id", "src")
-    )
-    with_both = join_splitting_hot_keys(
-        with_src, dst_deg, "dst", None if hot is None else hot.withColumnRenamed("id", "dst")
-    )
+    degrees = cut_lineage(vertex_degrees(edges).select("id", "degree"))
+    with_src = edges.select("src", "dst").join(degrees.withColumnsRenamed({"id": "src", "degree": "src_degree"}), "src")
+    with_both = with_src.join(degrees.withColumnsRenamed({"id": "dst", "degree": "dst_degree"}), "dst")
     return with_both.select("src", "dst", "src_degree", "dst_degree")
 
 
-def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge with both endpoints' vertex rows: ``src``, ``edge``, ``dst`` structs."""
-    v = vertices.select(F.col("id").alias("_k"), F.struct(*vertices.columns).alias("_v"))
-    e = edges.select(F.col("src").alias("_s"), F.col("dst").alias("_d"), F.struct(*edges.columns).alias("edge"))
-    t = e.join(v.withColumnsRenamed({"_k": "_s", "_v": "src"}), "_s").join(
-        v.withColumnsRenamed({"_k": "_d", "_v": "dst"}), "_d"
-    )
-    return t.select("src", "edge", "dst")
-
-
-def aggregate_messages(
-    vertices: DataFrame,
-    edges: DataFrame,
-    to_dst: Column | None,
-    to_src: Column | None,
-    agg: Callable[[Column], Column] = F.min,
-) -> DataFrame:
-    """One round of message passing: ``id, msg``.
-
-    ``to_dst`` and ``to_src`` are expressions over the ``src``, ``edge`` and
-    ``dst`` structs of :func:`triplets`, sent along and against each edge;
-    NULL messages are dropped and the rest aggregated per receiver with ``agg``.
-    """
-    t = triplets(vertices, edges)
-    sends = []
-    if to_dst is not None:
-        sends.append(F.struct(F.col("dst.id").alias("id"), to_dst.alias("msg")))
-    if to_src is not None:
-        sends.append(F.struct(F.col("src.id").alias("id"), to_src.alias("msg")))
-    if not sends:
-        raise ValueError("send along, against, or both")
-    messages = t.select(F.inline(F.array(*sends))).where(F.col("msg").isNotNull())
-    return messages.groupBy("id").agg(agg(F.col("msg")).alias("msg"))
-
-
 def min_neighbor_id(edges: DataFrame) -> DataFrame:
     """One round of smallest-id passing: ``id, min_neighbor, label``.
 
@@ -169,34 +123,6 @@ def min_neighbor_id(edges: DataFrame) -> DataFrame:
     return best.select("id", "min_neighbor", F.least("id", "min_neighbor").alias("label"))
 
 
-def propagate(
-    vertices: DataFrame,
-    edges: DataFrame,
-    init: Column,
-    to_dst: Column | None,
-    to_src: Column | None,
-    agg: Callable[[Column], Column],
-    update: Callable[[Column, Column], Column],
-    rounds: int,
-) -> DataFrame:
-    """Message passing for a fixed number of rounds over a ``state`` column: ``id, state``.
-
-    ``init`` gives each vertex its starting state (an expression over the
-    vertex columns). Each round sends ``to_dst`` and ``to_src`` (expressions
-    over the ``src``, ``edge`` and ``dst`` structs, where the vertex structs
-    carry ``state``), aggregates the messages per receiver with ``agg`` and sets
-    ``state = update(state, msg)``; a vertex without messages keeps its state.
-    Each round is checkpointed, so the plan does not grow with the rounds.
-    """
-    state = cut_lineage(vertices.select("id", init.alias("state")))
-    for _ in range(rounds):
-        msgs = aggregate_messages(state, edges, to_dst, to_src, agg)
-        joined = state.join(msgs, "id", "left")
-        new = F.when(F.col("msg").isNull(), F.col("state")).otherwise(update(F.col("state"), F.col("msg")))
-        state = cut_lineage(joined.select("id", new.alias("state")))
-    return state
-
-
 # ---------------------------------------------------------------------------
 # Connected components.
 
@@ -206,7 +132,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     sym = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         links.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    least_around = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    # Stored before the join: only then can the links of a hub be split among tasks.
+    least_around = cut_lineage(sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
     # Repeated links are harmless to the small star, which removes them.
     return (
         sym.where(F.col("v") > F.col("u"))
@@ -217,7 +144,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     # Each vertex links itself and its smaller neighbours to the least of them.
-    least_below = links.groupBy("b").agg(F.min("a").alias("m"))
+    least_below = cut_lineage(links.groupBy("b").agg(F.min("a").alias("m")))
     moved = links.join(least_below, "b").where(F.col("a") != F.col("m")).select(
         F.col("m").alias("a"), F.col("a").alias("b")
     )
@@ -301,20 +228,18 @@ def min_label_within_hops(edges: DataFrame, hops: int = 5) -> DataFrame:
     return labels
 
 
-def component_sizes(edges: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
+def component_sizes(edges: DataFrame) -> DataFrame:
     """Vertices and distinct undirected edges (self-loops included) per component.
 
     Columns: ``component, n_vertices, n_edges``.
     """
-    pairs = undirected_pairs(edges)
-    labels = connected_components(edges)
+    pairs = cut_lineage(undirected_pairs(edges).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    labels = cut_lineage(connected_components(pairs))
     n_vertices = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
-    # Each distinct edge takes the component of its smaller end; a hub that is
-    # the smaller end of many edges joins its label through a broadcast.
-    ends = pairs.select(F.col("a").alias("id"))
-    per_end = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    # Each distinct edge takes the component of its smaller end.
     n_edges = (
-        join_splitting_hot_keys(ends, labels, "id", hot_keys(per_end, "id", "n", hot_threshold))
+        pairs.select(F.col("src").alias("id"))
+        .join(labels, "id")
         .groupBy("component")
         .agg(F.count(F.lit(1)).alias("n_edges"))
     )
@@ -407,8 +332,9 @@ def contract_chains(edges: DataFrame, keep, round_no: int) -> tuple[DataFrame, D
     candidates = per_vertex.where((F.col("deg") <= 2) & (F.col("v") != F.lit(keep))).select(
         "v", "deg", "n1", "n2", priority.alias("prio")
     )
+    # A candidate has at most two neighbours, and tells both its priority.
     rival = (
-        inc.join(candidates.select(F.col("v").alias("u"), F.col("prio").alias("rival")), "u")
+        candidates.select(F.explode(F.array("n1.u", "n2.u")).alias("v"), F.col("prio").alias("rival"))
         .groupBy("v")
         .agg(F.min("rival").alias("rival"))
     )
@@ -451,7 +377,7 @@ def restore_chains(dist: DataFrame, removed: DataFrame) -> DataFrame:
             F.least(F.col("d1") + F.col("w1"), F.col("d2") + F.col("w2")).alias("distance"),
         )
     )
-    return cut_lineage(dist.unionByName(back))
+    return dist.unionByName(cut_lineage(back))
 
 
 def shortest_paths(
@@ -478,6 +404,8 @@ def shortest_paths(
     start = vertices.where(F.col("id") == F.lit(source)).select(
         "id", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")
     )
+    if start.isEmpty():
+        return vertices.select("id", F.lit(None).cast("double").alias("distance"))
     if max_rounds is not None:
         dist = relax(weighted_adjacency(pairs), start, max_rounds)
     else:

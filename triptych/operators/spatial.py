@@ -10,27 +10,23 @@ distance filter on those candidates gives every pair within the radius once,
 without a distinct.
 
 Dense cells are the skew risk: their candidates grow with the square of their
-population. The densest cells are found first (a small, bounded list) and split
-into blocks, so no single task has to compare a whole dense cell with itself.
+population. Dense cells are found first and split into blocks, so no single task
+has to compare a whole dense cell with itself.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triptych.functions.formatting import pair_line
+from triptych.session import cut_lineage
 
 # The home cell, then the copies: the cell to the right and the three below.
 CELL_OFFSETS = ((0, 0), (1, 0), (-1, -1), (0, -1), (1, -1))
 
 # Cells whose number of landed rows exceeds this are split into blocks.
 HOT_CELL_ROWS = 50_000
-# At most this many of the densest cells are split; the list is collected to
-# the driver and broadcast, so it has to stay small whatever the input size.
-MAX_HOT_CELLS = 10_000
 
 PAIR_COLUMNS = ("name_a", "name_b", "distance")
 
@@ -75,7 +71,8 @@ def _offsets() -> Column:
 def replicate_to_neighbors(points: DataFrame, cell_size: float = 1.0) -> DataFrame:
     """Five rows per point: its home cell and four neighbours.
 
-    Columns: ``name, x, y, cell_x, cell_y, is_home``.
+    Columns: ``name, x, y, cell_x, cell_y, is_home``. A neighbour beyond the range
+    of cell numbers, next to a point unimaginably far out, is NULL.
     """
     celled = assign_cells(points, cell_size)
     landed = celled.select("name", "x", "y", "cell_x", "cell_y", F.inline(_offsets()))
@@ -83,8 +80,8 @@ def replicate_to_neighbors(points: DataFrame, cell_size: float = 1.0) -> DataFra
         "name",
         "x",
         "y",
-        (F.col("cell_x") + F.col("dx")).alias("cell_x"),
-        (F.col("cell_y") + F.col("dy")).alias("cell_y"),
+        F.try_add("cell_x", "dx").alias("cell_x"),
+        F.try_add("cell_y", "dy").alias("cell_y"),
         ((F.col("dx") == 0) & (F.col("dy") == 0)).alias("is_home"),
     )
 
@@ -132,27 +129,18 @@ def sorted_cells(points: DataFrame, cell_size: float = 1.0) -> DataFrame:
 # Candidate pairs and the distance join.
 
 
-def hot_cells(
-    landed: DataFrame, rows_per_block: int = HOT_CELL_ROWS, limit: int = MAX_HOT_CELLS
-) -> DataFrame | None:
-    """The densest cells and how many blocks to split each into: ``cell_x, cell_y, n_blocks``.
+def hot_cells(landed: DataFrame, rows_per_block: int = HOT_CELL_ROWS) -> DataFrame | None:
+    """Every dense cell and how many blocks to split it into: ``cell_x, cell_y, n_blocks``.
 
-    At most ``limit`` cells are returned, so the list is safe to broadcast; a
-    cell left off it is no denser than every cell on it. ``None`` when no cell
-    holds more than ``rows_per_block`` rows.
+    ``None`` when no cell holds more than ``rows_per_block`` rows.
     """
-    spark = landed.sparkSession
     counts = landed.groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("n"))
-    rows = (
-        counts.where(F.col("n") > rows_per_block)
-        .orderBy(F.col("n").desc())
-        .limit(limit)
-        .collect()
+    dense = cut_lineage(
+        counts.where(F.col("n") > rows_per_block).select(
+            "cell_x", "cell_y", F.ceil(F.col("n") / rows_per_block).cast("int").alias("n_blocks")
+        )
     )
-    data = [(r["cell_x"], r["cell_y"], int(math.ceil(r["n"] / rows_per_block))) for r in rows]
-    if not data:
-        return None
-    return spark.createDataFrame(data, "cell_x bigint, cell_y bigint, n_blocks int")
+    return None if dense.isEmpty() else dense
 
 
 def _block_keys(df: DataFrame, hot: DataFrame | None, own_is_first: bool, seed: str) -> DataFrame:
@@ -165,7 +153,7 @@ def _block_keys(df: DataFrame, hot: DataFrame | None, own_is_first: bool, seed:
     """
     if hot is None:
         return df.select("*", F.lit(0).alias("block_h"), F.lit(0).alias("block_c"))
-    joined = df.join(F.broadcast(hot), ["cell_x", "cell_y"], "left")
+    joined = df.join(hot, ["cell_x", "cell_y"], "left")
     k = F.coalesce(F.col("n_blocks"), F.lit(1))
     own = F.pmod(F.xxhash64(F.col("name"), F.lit(seed)), k).cast("int")
     every = F.explode(F.sequence(F.lit(0), k - 1))
@@ -362,8 +350,8 @@ def approx_pair_count(
         "cell_x", "cell_y", F.inline(full),
     ).select(
         "s_name", "s_x", "s_y",
-        (F.col("cell_x") + F.col("dx")).alias("cell_x"),
-        (F.col("cell_y") + F.col("dy")).alias("cell_y"),
+        F.try_add("cell_x", "dx").alias("cell_x"),
+        F.try_add("cell_y", "dy").alias("cell_y"),
     )
     targets = assign_cells(base, size)
     dx = F.col("s_x") - F.col("x")

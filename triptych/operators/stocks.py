@@ -14,10 +14,11 @@ table once, with partial aggregation, and joins only per-ticker rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triptych.functions.formatting import report_line
+from triptych.session import cut_lineage
 from triptych.sources.fundamentals import line_summary
 
 PRICE_STAT_COLUMNS = ("p_mean", "p_min", "p_max", "p_var")
@@ -280,3 +281,30 @@ def price_feed_quality(prices: DataFrame, late_after_days: int = 7) -> DataFrame
         F.sum("late").cast("bigint").alias("late_rows"),
         F.max("max_delay").cast("bigint").alias("max_delay_days"),
     )
+
+
+def ticker_day_gaps(prices: DataFrame, current: DataFrame) -> DataFrame:
+    """Trading days missing between a ticker's first and last current price: ``ticker, trade_date``.
+
+    ``prices`` gives the trading days, whatever their close; ``current`` holds one
+    row per ticker and day. Days are numbered, so a gap is a jump in the numbers
+    from one price of a ticker to its next.
+    """
+    # One row per trading day: a small table even for a century of prices.
+    days = prices.select("trade_date").distinct()
+    days = cut_lineage(days.select("trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("day")))
+    before = F.lag("day").over(Window.partitionBy("ticker").orderBy("day"))
+    jumps = current.select("ticker", "trade_date").join(days, "trade_date").select("ticker", "day", before.alias("before"))
+    missing = jumps.where(F.col("day") > F.col("before") + 1).select(
+        "ticker", F.explode(F.sequence(F.col("before") + 1, F.col("day") - 1)).alias("day")
+    )
+    return missing.join(days, "day").select("ticker", "trade_date")
+
+
+def late_price_deliveries(prices: DataFrame, days: int = 7) -> DataFrame:
+    """Price rows that arrived more than ``days`` calendar days (UTC) after their trading day, with ``delay_days``."""
+    arrived = F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000))
+    delay = (arrived - F.unix_date("trade_date")).cast("bigint")
+    return prices.select("trade_date", "ticker", "close", "loaded_at", delay.alias("delay_days")).where(
+        F.col("delay_days") > days
+    )

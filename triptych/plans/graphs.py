@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triptych.operators import graph
 from triptych.plans.tables import read_table
-from triptych.session import job_dir
+from triptych.session import cut_lineage, input_dir
 from triptych.sources.edges import edge_table, quarantine_weighted_edges as _rejected, usable_weighted_edges
 from triptych.sources.text import write_table
 
@@ -39,7 +39,13 @@ def clean_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def undirected_min_weight_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One undirected weighted edge per vertex pair, carrying its least usable weight."""
+    """One undirected weighted edge per vertex pair, carrying its least usable weight.
+
+    Rows with a NULL or negative weight are set aside with their reason, in the
+    job's folder under the session's shared folder.
+    """
+    rejected = _rejected(_weighted(spark, tables_dir))
+    write_table(rejected, f"{input_dir(spark, 'undirected_min_weight_edges', tables_dir)}/rejected")
     return _kept_pairs(spark, tables_dir)
 
 
@@ -104,20 +110,35 @@ def approx_vertex_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ends.agg(F.approx_count_distinct("id", 0.01).cast("double").alias("n_vertices"))
 
 
+def component_of_vertex_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices whose component label differs between the two edge snapshots, with both labels.
+
+    A vertex found in only one snapshot has NULL for the other.
+    """
+    edges = read_table(spark, tables_dir, "edge_snapshots")
+    old, new = (
+        graph.connected_components(edges.where(F.col("snapshot") == n).select("src", "dst")).withColumnRenamed(
+            "component", label
+        )
+        for n, label in ((1, "old_component"), (2, "new_component"))
+    )
+    return old.join(new, "id", "full").where(~F.col("old_component").eqNullSafe(F.col("new_component")))
+
+
 def run_components_job(edges: DataFrame, output_dir: str) -> DataFrame:
     """Label every vertex with the least id of its component and write the labels.
 
     The labels table at ``{output_dir}/labels`` replaces a previous run's; the
-    result is read back from it.
+    returned rows stay readable when it is replaced in turn.
     """
-    out = output_dir.rstrip("/")
-    write_table(graph.connected_components(edge_table(edges)), f"{out}/labels")
-    return edges.sparkSession.read.parquet(f"{out}/labels")
+    labels = cut_lineage(graph.connected_components(edge_table(edges)))
+    write_table(labels, f"{output_dir.rstrip('/')}/labels")
+    return labels
 
 
 def components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The components job over ``edges``, writing under the session's shared folder."""
-    return run_components_job(read_table(spark, tables_dir, "edges"), f"{job_dir(spark, 'components_job')}/output")
+    return run_components_job(read_table(spark, tables_dir, "edges"), input_dir(spark, "components_job", tables_dir))
 
 
 def run_shortest_paths_job(weighted_edges: DataFrame, output_dir: str, source=SOURCE) -> DataFrame:
@@ -129,13 +150,14 @@ def run_shortest_paths_job(weighted_edges: DataFrame, output_dir: str, source=SO
     out = output_dir.rstrip("/")
     write_table(_rejected(weighted_edges), f"{out}/rejected")
     pairs = graph.undirected_min_weight_edges(usable_weighted_edges(weighted_edges))
-    write_table(graph.shortest_paths(pairs, source), f"{out}/distances")
-    return weighted_edges.sparkSession.read.parquet(f"{out}/distances")
+    distances = cut_lineage(graph.shortest_paths(pairs, source))
+    write_table(distances, f"{out}/distances")
+    return distances
 
 
 def shortest_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shortest-paths job over ``weighted_edges``, writing under the session's shared folder."""
-    return run_shortest_paths_job(_weighted(spark, tables_dir), f"{job_dir(spark, 'shortest_paths_job')}/output")
+    return run_shortest_paths_job(_weighted(spark, tables_dir), input_dir(spark, "shortest_paths_job", tables_dir))
 
 
 # ---------------------------------------------------------------------------

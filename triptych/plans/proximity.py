@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triptych.operators import spatial
 from triptych.plans.tables import read_table
-from triptych.session import job_dir
+from triptych.session import cut_lineage, input_dir
 from triptych.sources.points import points_from_lines, quarantine_point_lines as _quarantine
 from triptych.sources.text import write_lines, write_table
 
@@ -145,13 +145,13 @@ def run_proximity_job(
         points.unpersist()
     stored = spark.read.parquet(f"{out}/pair_table")
     write_lines(spatial.format_pairs(stored), f"{out}/pairs")
-    return spatial.distance_stats(stored)
+    return cut_lineage(spatial.distance_stats(stored))
 
 
 def proximity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The proximity job over ``point_lines``, writing under the session's shared folder."""
     lines = read_table(spark, tables_dir, "point_lines")
-    return run_proximity_job(lines, f"{job_dir(spark, 'proximity_job')}/output")
+    return run_proximity_job(lines, input_dir(spark, "proximity_job", tables_dir))
 
 
 # ---------------------------------------------------------------------------

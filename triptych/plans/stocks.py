@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triptych.operators import stocks
 from triptych.plans.tables import read_table
-from triptych.session import job_dir
+from triptych.session import cut_lineage, input_dir
 from triptych.sources import fundamentals as fund
 from triptych.sources import prices as feed
 from triptych.sources.text import write_lines, write_table
@@ -61,8 +61,24 @@ def avg_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The price feed merged into one current row per ticker and trading day."""
-    return feed.current_prices(_prices(spark, tables_dir))
+    """The price feed merged into one current row per ticker and trading day.
+
+    The rows are also written as a table, ``current_prices`` in the job's folder
+    under the session's shared folder.
+    """
+    current = cut_lineage(feed.current_prices(_prices(spark, tables_dir)))
+    write_table(current, f"{input_dir(spark, 'current_prices', tables_dir)}/current_prices")
+    return current
+
+
+def ticker_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days inside a ticker's run of current prices on which it has none."""
+    return stocks.ticker_day_gaps(_prices(spark, tables_dir), _current(spark, tables_dir))
+
+
+def late_price_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price rows that arrived more than seven days after their trading day, with the delay."""
+    return stocks.late_price_deliveries(_prices(spark, tables_dir))
 
 
 def quarantine_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,30 +151,43 @@ def run_stock_report_job(fundamental_lines: DataFrame, prices: DataFrame, output
     Writes ``{output_dir}/quarantine_fundamentals`` (bad and repeated lines),
     ``{output_dir}/quarantine_prices`` (rows without a close),
     ``{output_dir}/report_table`` (Parquet) and ``{output_dir}/report`` (one
-    text line per ticker). Returns the report read back from its table.
+    text line per ticker). The returned report stays readable
+    when a later run replaces the output.
     """
-    spark = fundamental_lines.sparkSession
     out = output_dir.rstrip("/")
     write_table(fund.quarantine_fundamental_lines(fundamental_lines), f"{out}/quarantine_fundamentals")
     write_table(feed.quarantine_prices(prices), f"{out}/quarantine_prices")
     records = fund.fundamentals_from_lines(fundamental_lines)
     report = stocks.stock_report(feed.current_closes(prices), records)
+    report = cut_lineage(report)
     write_table(report, f"{out}/report_table")
-    stored = spark.read.parquet(f"{out}/report_table")
-    write_lines(stocks.format_stock_report(stored), f"{out}/report")
-    return stored
+    write_lines(stocks.format_stock_report(report), f"{out}/report")
+    return report
 
 
 def stock_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock report job over both inputs, writing under the session's shared folder."""
     return run_stock_report_job(
-        _lines(spark, tables_dir), _prices(spark, tables_dir), f"{job_dir(spark, 'stock_report_job')}/output"
+        _lines(spark, tables_dir), _prices(spark, tables_dir), input_dir(spark, "stock_report_job", tables_dir)
     )
 
 
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB).
 
+TICKER_DAY_GAPS_SQL = """
+WITH kept AS (SELECT DISTINCT ticker, trade_date FROM prices WHERE close IS NOT NULL),
+runs AS (SELECT ticker, min(trade_date) AS first, max(trade_date) AS last FROM kept GROUP BY ticker),
+days AS (SELECT DISTINCT trade_date FROM prices)
+SELECT ticker, days.trade_date FROM runs JOIN days ON days.trade_date BETWEEN first AND last
+EXCEPT SELECT ticker, trade_date FROM kept
+"""
+
+LATE_PRICE_DELIVERIES_SQL = """
+SELECT trade_date, ticker, close, loaded_at, date_diff('day', trade_date, CAST(loaded_at AS DATE)) AS delay_days
+FROM prices WHERE date_diff('day', trade_date, CAST(loaded_at AS DATE)) > 7
+"""
+
 _DECIMAL = r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
 
 STOCK_INPUTS_SQL = rf"""

@@ -8,11 +8,9 @@ instead of counting anything twice.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from triptych.session import job_dir
+from triptych.session import input_dir
 from triptych.streaming import graphs as graph_streams
 from triptych.streaming import proximity as proximity_streams
 from triptych.streaming import stocks as stock_streams
@@ -23,15 +21,10 @@ def _source(tables_dir: str, name: str) -> str:
     return single_file_pattern(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _out(spark: SparkSession, job: str, tables_dir: str) -> str:
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/{tag}"
-
-
 def streaming_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-ticker close statistics kept current as price records stream in."""
     return stock_streams.streaming_price_stats(
-        spark, _source(tables_dir, "prices"), _out(spark, "streaming_price_stats", tables_dir)
+        spark, _source(tables_dir, "prices"), input_dir(spark, "streaming_price_stats", tables_dir)
     )
 
 
@@ -41,7 +34,7 @@ def incremental_stock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         _source(tables_dir, "fundamental_lines"),
         _source(tables_dir, "prices"),
-        _out(spark, "incremental_stock_report", tables_dir),
+        input_dir(spark, "incremental_stock_report", tables_dir),
     )
 
 
@@ -51,26 +44,26 @@ def streaming_stock_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         _source(tables_dir, "fundamental_lines"),
         _source(tables_dir, "prices"),
-        _out(spark, "streaming_stock_audit", tables_dir),
+        input_dir(spark, "streaming_stock_audit", tables_dir),
     )
 
 
 def streaming_proximity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs within 0.95 emitted as point lines land."""
     return proximity_streams.streaming_proximity_pairs(
-        spark, _source(tables_dir, "point_lines"), _out(spark, "streaming_proximity_pairs", tables_dir)
+        spark, _source(tables_dir, "point_lines"), input_dir(spark, "streaming_proximity_pairs", tables_dir)
     )
 
 
 def streaming_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component labels kept current as edge rows stream in."""
     return graph_streams.streaming_components(
-        spark, _source(tables_dir, "edges"), _out(spark, "streaming_components", tables_dir)
+        spark, _source(tables_dir, "edges"), input_dir(spark, "streaming_components", tables_dir)
     )
 
 
 def streaming_shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distances from vertex 0 kept current as weighted edge rows stream in."""
     return graph_streams.streaming_shortest_paths(
-        spark, _source(tables_dir, "weighted_edges"), _out(spark, "streaming_shortest_paths", tables_dir)
+        spark, _source(tables_dir, "weighted_edges"), input_dir(spark, "streaming_shortest_paths", tables_dir)
     )

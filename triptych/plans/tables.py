@@ -8,10 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
-    """Run ``sql`` with each DataFrame in ``views`` registered as a temporary view of that name."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)

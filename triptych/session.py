@@ -11,8 +11,8 @@ cluster a missing setting is an error.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +45,10 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/triptych/{job}"
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex}"
+def input_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of ``job`` for one input folder, so that runs on other inputs leave it alone."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{job_dir(spark, job)}/{tag}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def new_pairs(known: DataFrame, arrivals: DataFrame, max_dist: float, rows_per_b
     ``known`` holds earlier points, ``arrivals`` the new ones (both ``name, x,
     y`` with unambiguous names). Arrivals probe their own and the eight
     surrounding cells of everything; a pair of two arrivals is kept in name
-    order only. The densest target cells (a bounded list) are split into
+    order only. Dense target cells are split into
     blocks by name, and probes into such a cell are copied to each block, so a
     crowded cell is shared among tasks.
     """
@@ -43,7 +43,7 @@ def new_pairs(known: DataFrame, arrivals: DataFrame, max_dist: float, rows_per_b
     probes = assign_cells(arrivals, size).select(
         F.col("name").alias("p_name"), F.col("x").alias("p_x"), F.col("y").alias("p_y"),
         F.inline(F.array(*[
-            F.struct((F.col("cell_x") + dx).alias("cell_x"), (F.col("cell_y") + dy).alias("cell_y"))
+            F.struct(F.try_add("cell_x", F.lit(dx)).alias("cell_x"), F.try_add("cell_y", F.lit(dy)).alias("cell_y"))
             for dx, dy in _NEIGHBOURHOOD
         ])),
     )
@@ -59,10 +59,10 @@ def new_pairs(known: DataFrame, arrivals: DataFrame, max_dist: float, rows_per_b
         targets = targets.withColumn("block", F.lit(0))
     else:
         k = F.coalesce(F.col("n_blocks"), F.lit(1))
-        targets = targets.join(F.broadcast(hot), ["cell_x", "cell_y"], "left").select(
+        targets = targets.join(hot, ["cell_x", "cell_y"], "left").select(
             "*", F.pmod(F.xxhash64("name"), k).cast("int").alias("block")
         ).drop("n_blocks")
-        probes = probes.join(F.broadcast(hot), ["cell_x", "cell_y"], "left").select(
+        probes = probes.join(hot, ["cell_x", "cell_y"], "left").select(
             "*", F.explode(F.sequence(F.lit(0), k - 1)).alias("block")
         ).drop("n_blocks")
     dx = F.col("p_x") - F.col("x")
