@@ -13,6 +13,9 @@ TABLES = (
     "prices",
     "edges",
     "weighted_edges",
+    "price_lines",
+    "link_lines",
+    "road_lines",
     "customer",
     "orders",
     "lineitem",

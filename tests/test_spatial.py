@@ -113,19 +113,19 @@ def test_pair_lines(spark):
     assert spatial.format_pairs(pairs).first().line == "('Pt01', 'Pt05')"
 
 
-def test_approx_pair_count_is_exact_below_the_sample_size(spark):
-    rng = random.Random(3)
-    rows = [(f"p{i}", rng.uniform(0, 5), rng.uniform(0, 5)) for i in range(120)]
+@pytest.mark.parametrize("n,side", [(0, 1), (1, 1), (120, 5), (800, 60), (3000, 20), (2500, 1.5), (1500, 0.3)])
+def test_approx_pair_count(spark, n, side):
+    # Small, sparse, even and crowded layouts.
+    rng = random.Random(n)
+    rows = [(f"p{i}", rng.uniform(-side, side), rng.uniform(-side, side)) for i in range(n)]
+    exact = len(_brute(rows, 0.95))
     estimate = spatial.approx_pair_count(_points(spark, rows), 0.95).first().n_pairs
-    assert estimate == len(_brute(rows, 0.95))
+    assert abs(estimate - exact) <= (0.1 * exact if exact >= 1000 else 100)
 
 
-def test_approx_pair_count_from_a_sample(spark):
-    rng = random.Random(5)
-    rows = [(f"p{i}", rng.uniform(0, 20), rng.uniform(0, 20)) for i in range(3000)]
-    exact = len(_brute(rows, 0.95))
-    estimate = spatial.approx_pair_count(_points(spark, rows), 0.95, sample_points=1500).first().n_pairs
-    assert abs(estimate - exact) <= 0.1 * exact
+def test_approx_pair_count_of_lone_points_is_exact(spark):
+    rows = [(f"p{i}", 0.5 * i, 0.25 * i) for i in range(40)]
+    assert spatial.approx_pair_count(_points(spark, rows), 0.95).first().n_pairs == len(_brute(rows, 0.95))
 
 
 def test_distance_bands(spark):

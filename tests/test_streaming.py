@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from triptych.operators import graph, spatial, stocks
+from triptych.plans import streams
 from triptych.sources import fundamentals as fund
 from triptych.sources import prices as feed
 from triptych.sources.edges import edge_table, usable_weighted_edges
@@ -118,3 +119,14 @@ def test_new_pairs_with_split_cells(spark):
             if (na.startswith("n") or nb.startswith("n")) and ((xa - xb) ** 2 + (ya - yb) ** 2) ** 0.5 <= 0.95:
                 want.add((min(na, nb), max(na, nb)))
     assert set(split) == want and len(split) == len(want)
+
+
+def test_a_rewritten_table_gives_fresh_results(spark, small, scratch):
+    tickers = [r.ticker for r in small["prices"].select("ticker").distinct().orderBy("ticker").limit(3).collect()]
+    for kept in (tickers, tickers[:2], tickers[:2]):
+        prices = small["prices"].where(small["prices"].ticker.isin(kept))
+        prices.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/prices.parquet")
+        got = streams.streaming_price_stats(spark, scratch)
+        assert sorted(r.ticker for r in got.collect()) == sorted(kept)
+    again = streams.streaming_price_stats(spark, scratch)
+    assert again.count() == 2

@@ -31,6 +31,11 @@ def strip_space(col: Column) -> Column:
     return F.trim(col, F.lit(WHITE_SPACE))
 
 
+def without_return(line: Column) -> Column:
+    """``line`` without a carriage return at its end, as files with ``\\r\\n`` line ends leave it."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def split_fields(line: Column, sep: str = ",") -> Column:
     """Split on every literal ``sep``; empty fields, trailing ones too, are kept."""
     pattern = "\\" + sep if not sep.isalnum() else sep

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triptych.functions.formatting import pair_line
+from triptych.operators.graph import component_links
 from triptych.session import cut_lineage
 
 # The home cell, then the copies: the cell to the right and the three below.
@@ -316,47 +317,50 @@ def format_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select("name_a", "name_b", pair_line().alias("line"))
 
 
-def approx_pair_count(
-    points: DataFrame,
-    max_dist: float = 0.95,
-    sample_points: int = 200_000,
-    seed: int = 17,
-) -> DataFrame:
-    """Estimate the number of pairs within ``max_dist`` from a sample of points.
-
-    A Bernoulli sample of about ``sample_points`` points is matched against all
-    points through the same grid; each pair is seen from a sampled end with
-    probability 2p, so the count of (sampled point, neighbour) hits divided by
-    2p estimates the pairs. When the input has no more than ``sample_points``
-    points the sample is everything and the figure is exact. Returns one row,
-    ``n_pairs`` (DOUBLE).
+def approx_pair_count(points: DataFrame, max_dist: float = 0.95, spots_per_radius: int = 16) -> DataFrame:
+    """Estimate the number of pairs within ``max_dist`` from the points' density.
+
+    Points are merged into spots a ``spots_per_radius``-th of the radius wide, each
+    with its number of points and their mean position. Points of one spot are all
+    in reach of each other, and those of two spots are taken to be if their mean
+    positions are. Lone points keep their position, so sparse data are counted
+    exactly, and a search cell holds a few hundred spots at most, however many
+    points crowd it. Returns one row, ``n_pairs`` (DOUBLE).
     """
-    size = search_cell_size(max_dist, 1.0)
-    n_points = points.count()
-    fraction = 1.0 if n_points <= sample_points else sample_points / n_points
-    base = points.select("name", "x", "y")
-    sample = base if fraction >= 1.0 else base.sample(fraction=fraction, seed=seed)
-    # The sample goes to its home cell and all eight neighbours; everything
-    # else stays in its home cell.
-    full = F.array(
-        *[
-            F.struct(F.lit(dx).cast("bigint").alias("dx"), F.lit(dy).cast("bigint").alias("dy"))
-            for dx in (-1, 0, 1)
-            for dy in (-1, 0, 1)
-        ]
+    width = F.lit(max(float(max_dist), 1e-9) / spots_per_radius)
+    spots = points.groupBy(F.rint(F.col("x") / width).alias("i"), F.rint(F.col("y") / width).alias("j")).agg(
+        F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).cast("double").alias("n")
     )
-    probes = assign_cells(sample, size).select(
-        F.col("name").alias("s_name"), F.col("x").alias("s_x"), F.col("y").alias("s_y"),
-        "cell_x", "cell_y", F.inline(full),
+    home = cut_lineage(assign_cells(spots, search_cell_size(max_dist, 1.0)))
+    others = home.select(
+        *[F.col(c).alias(f"{c}_b") for c in ("i", "j", "x", "y", "n")], "cell_x", "cell_y", F.inline(_offsets())
     ).select(
-        "s_name", "s_x", "s_y",
+        "i_b", "j_b", "x_b", "y_b", "n_b",
         F.try_add("cell_x", "dx").alias("cell_x"),
         F.try_add("cell_y", "dy").alias("cell_y"),
+        ((F.col("dx") == 0) & (F.col("dy") == 0)).alias("is_home"),
+    )
+    dx, dy = F.col("x") - F.col("x_b"), F.col("y") - F.col("y_b")
+    once = ~F.col("is_home") | (F.struct("i", "j") < F.struct("i_b", "j_b"))
+    between = home.join(others, ["cell_x", "cell_y"]).where(once & (F.sqrt(dx * dx + dy * dy) <= F.lit(float(max_dist))))
+    counts = home.select((F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).unionByName(
+        between.select((F.col("n") * F.col("n_b")).alias("pairs"))
     )
-    targets = assign_cells(base, size)
-    dx = F.col("s_x") - F.col("x")
-    dy = F.col("s_y") - F.col("y")
-    hits = probes.join(targets, ["cell_x", "cell_y"]).where(
-        (F.col("s_name") != F.col("name")) & (F.sqrt(dx * dx + dy * dy) <= F.lit(float(max_dist)))
+    return counts.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)).alias("n_pairs"))
+
+
+def point_clusters(points: DataFrame, max_dist: float = 0.95) -> DataFrame:
+    """Chains of points at most ``max_dist`` apart: ``name, cluster, n_points``.
+
+    ``cluster`` is the least name that a chain leads to; a point on its own is its
+    own cluster. Names must be unique and non-NULL.
+    """
+    points = cut_lineage(points.select("name", "x", "y"))
+    near = distance_join(points, max_dist).select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
+    least = component_links(near).select(F.col("b").alias("name"), F.col("a").alias("least"))
+    labels = cut_lineage(
+        points.join(least, "name", "left").select("name", F.coalesce("least", "name").alias("cluster"))
     )
-    return hits.agg((F.count(F.lit(1)) / F.lit(2.0 * fraction)).alias("n_pairs"))
+    # Stored before the join, so that the points of a huge cluster can be split.
+    sizes = cut_lineage(labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points")))
+    return labels.join(sizes, "cluster").select("name", "cluster", "n_points")

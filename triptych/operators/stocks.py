@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triptych.functions.formatting import report_line
+from triptych.functions.text import is_finite
 from triptych.session import cut_lineage
 from triptych.sources.fundamentals import line_summary
 
@@ -308,3 +309,63 @@ def late_price_deliveries(prices: DataFrame, days: int = 7) -> DataFrame:
     return prices.select("trade_date", "ticker", "close", "loaded_at", delay.alias("delay_days")).where(
         F.col("delay_days") > days
     )
+
+
+def yearly_performance(current: DataFrame) -> DataFrame:
+    """How each stock did in each calendar year, from its closes above zero.
+
+    Columns: ``ticker, year, n_days, first_close, last_close, year_return,
+    return_var, max_drawdown``. Daily returns compare a close with the one before
+    it in that year; ``return_var`` is their population variance, NULL for a single
+    day. ``max_drawdown`` is the deepest fall below the year's highest close so far.
+    """
+    priced = current.where(is_finite(F.col("close")) & (F.col("close") > 0)).select(
+        "ticker", F.year("trade_date").alias("year"), "trade_date", "close"
+    )
+    # A window holds one year of one ticker, at most 366 rows.
+    days = Window.partitionBy("ticker", "year").orderBy("trade_date")
+    daily = priced.select(
+        "*",
+        (F.col("close") / F.lag("close").over(days) - 1).alias("change"),
+        (1 - F.col("close") / F.max("close").over(days)).alias("fall"),
+    )
+    return (
+        daily.groupBy("ticker", "year")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.min_by("close", "trade_date").alias("first_close"),
+            F.max_by("close", "trade_date").alias("last_close"),
+            F.var_pop("change").alias("return_var"),
+            F.max("fall").alias("max_drawdown"),
+        )
+        .select(
+            "ticker", "year", "n_days", "first_close", "last_close",
+            (F.col("last_close") / F.col("first_close") - 1).alias("year_return"),
+            "return_var", "max_drawdown",
+        )
+    )
+
+
+def period_valuation(current: DataFrame, records: DataFrame) -> DataFrame:
+    """Each current price valued at the share count last reported by that day.
+
+    Columns: ``ticker, trade_date, close, period_end, shares, valuation``. The
+    record is the ticker's latest with a finite share count whose period had ended
+    by the trading day, the larger count if several share that end. Days before
+    the first such period have NULLs.
+    """
+    ends = (
+        records.where(F.col("period_end").isNotNull() & is_finite(F.col("shares")))
+        .groupBy("ticker", "period_end")
+        .agg(F.max("shares").alias("shares"))
+    )
+    until = F.lead("period_end").over(Window.partitionBy("ticker").orderBy("period_end"))
+    periods = ends.select(F.col("ticker").alias("reported"), "period_end", "shares", until.alias("until"))
+    valid = (
+        (F.col("ticker") == F.col("reported"))
+        & (F.col("trade_date") >= F.col("period_end"))
+        & (F.col("until").isNull() | (F.col("trade_date") < F.col("until")))
+    )
+    return current.join(periods, valid, "left").select(
+        "ticker", "trade_date", "close", "period_end", "shares", (F.col("close") * F.col("shares")).alias("valuation")
+    )

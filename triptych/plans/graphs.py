@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from triptych.operators import graph
 from triptych.plans.tables import read_table
 from triptych.session import cut_lineage, input_dir
-from triptych.sources.edges import edge_table, quarantine_weighted_edges as _rejected, usable_weighted_edges
+from triptych.sources.edges import (
+    edge_table,
+    edges_from_lines,
+    quarantine_weighted_edges as _rejected,
+    usable_weighted_edges,
+    weighted_edges_from_lines,
+)
 from triptych.sources.text import write_table
 
 SOURCE = 0
@@ -160,6 +166,48 @@ def shortest_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_shortest_paths_job(_weighted(spark, tables_dir), input_dir(spark, "shortest_paths_job", tables_dir))
 
 
+def run_text_components_job(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Label every vertex of a landed text edge list with the least id of its component.
+
+    Ids are text and compared by code point, so "10" comes before "9". Lines that
+    name no edge go to ``{output_dir}/rejected`` with the reason, the labels to
+    ``{output_dir}/labels``; both replace a previous run's output.
+    """
+    out = output_dir.rstrip("/")
+    parsed = edges_from_lines(lines)
+    write_table(parsed.where("reason IS NOT NULL").select("source_file", "line_no", "line", "reason"), f"{out}/rejected")
+    labels = cut_lineage(graph.connected_components(parsed.where("reason IS NULL").select("src", "dst")))
+    write_table(labels, f"{out}/labels")
+    return labels
+
+
+def text_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The components job over a landed edge list whose vertex ids are text."""
+    lines = read_table(spark, tables_dir, "link_lines")
+    return run_text_components_job(lines, input_dir(spark, "text_components_job", tables_dir))
+
+
+def run_text_shortest_paths_job(lines: DataFrame, output_dir: str, source: str = str(SOURCE)) -> DataFrame:
+    """Distances from ``source`` over a landed text list of weighted edges, whose ids are text.
+
+    Lines that name no usable edge go to ``{output_dir}/rejected`` with the reason,
+    distances to ``{output_dir}/distances``; both replace a previous run's output.
+    """
+    out = output_dir.rstrip("/")
+    parsed = weighted_edges_from_lines(lines)
+    write_table(parsed.where("reason IS NOT NULL").select("source_file", "line_no", "line", "reason"), f"{out}/rejected")
+    pairs = graph.undirected_min_weight_edges(parsed.where("reason IS NULL").select("src", "dst", "weight"))
+    distances = cut_lineage(graph.shortest_paths(pairs, source))
+    write_table(distances, f"{out}/distances")
+    return distances
+
+
+def text_shortest_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest-paths job over a landed list of weighted edges whose vertex ids are text."""
+    lines = read_table(spark, tables_dir, "road_lines")
+    return run_text_shortest_paths_job(lines, input_dir(spark, "text_shortest_paths_job", tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB).
 
@@ -262,9 +310,9 @@ wsym AS (SELECT u, v, min(w) AS w FROM (
 wverts AS (SELECT src AS id FROM kept UNION SELECT dst FROM kept)
 """
 
-SHORTEST_PATHS_JOB_SQL = "WITH RECURSIVE " + _WEIGHTED_SYM + """,
+_DISTANCES = _WEIGHTED_SYM + """,
 dist(id, d) USING KEY (id) AS (
-  SELECT CAST(0 AS BIGINT), CAST(0 AS DOUBLE) WHERE EXISTS (SELECT 1 FROM wverts WHERE id = 0)
+  SELECT id, CAST(0 AS DOUBLE) FROM wverts WHERE CAST(id AS VARCHAR) = '0'
   UNION
   SELECT s.v, min(w.d + s.w) FROM dist w JOIN wsym s ON s.u = w.id
   GROUP BY s.v
@@ -272,6 +320,22 @@ dist(id, d) USING KEY (id) AS (
 SELECT v.id, d.d AS distance FROM wverts v LEFT JOIN dist d ON d.id = v.id
 """
 
+SHORTEST_PATHS_JOB_SQL = "WITH RECURSIVE " + _DISTANCES
+
+TEXT_COMPONENTS_JOB_SQL = r"""
+WITH RECURSIVE landed AS (SELECT string_split(regexp_replace(line, '\r$', ''), ' ') AS f FROM link_lines),
+edges AS (SELECT f[1] AS src, f[2] AS dst FROM landed WHERE len(f) = 2 AND f[1] <> '' AND f[2] <> ''),
+""" + _SYM + "," + _COMPONENTS + "SELECT id, component FROM labels"
+
+TEXT_SHORTEST_PATHS_JOB_SQL = r"""
+WITH RECURSIVE landed AS (SELECT string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM road_lines),
+weighted_edges AS (
+  SELECT f[1] AS src, f[2] AS dst,
+         CASE WHEN regexp_matches(f[3], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(f[3] AS DOUBLE) END AS weight
+  FROM landed WHERE len(f) = 3 AND f[1] <> '' AND f[2] <> ''),
+""" + _DISTANCES
+
 
 def _relax(prev: str, name: str) -> str:
     return f""", {name} AS (

@@ -112,7 +112,7 @@ def format_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An estimate of the pairs within 0.95, from a bounded sample of points."""
+    """An estimate of the pairs within 0.95, from how densely the points lie."""
     return spatial.approx_pair_count(_points(spark, tables_dir), RADIUS)
 
 
@@ -154,6 +154,26 @@ def proximity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_proximity_job(lines, input_dir(spark, "proximity_job", tables_dir))
 
 
+def run_point_clusters_job(lines: DataFrame, output_dir: str, max_dist: float = RADIUS) -> DataFrame:
+    """Group landed points into chains of points at most ``max_dist`` apart.
+
+    Writes ``{output_dir}/quarantine`` (lines that cannot become points, with the
+    reason) and ``{output_dir}/clusters``, each replacing a previous run's. The
+    returned rows stay readable when a later run replaces the output.
+    """
+    out = output_dir.rstrip("/")
+    write_table(_quarantine(lines), f"{out}/quarantine")
+    clusters = cut_lineage(spatial.point_clusters(points_from_lines(lines), max_dist))
+    write_table(clusters, f"{out}/clusters")
+    return clusters
+
+
+def point_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point with its cluster, a chain of points at most 0.95 apart."""
+    lines = read_table(spark, tables_dir, "point_lines")
+    return run_point_clusters_job(lines, input_dir(spark, "point_clusters_job", tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB). Clean points first, then each query by brute force.
 
@@ -287,3 +307,16 @@ SELECT count(*) AS n, min(distance) AS min_distance, max(distance) AS max_distan
        avg(distance) AS avg_distance
 FROM pairs
 """
+
+POINT_CLUSTERS_JOB_SQL = CLEAN_POINTS_SQL.replace("WITH split", "WITH RECURSIVE split", 1) + """
+, links AS (SELECT name_a AS u, name_b AS v FROM pairs UNION ALL SELECT name_b, name_a FROM pairs
+), least_first AS (SELECT u FROM links GROUP BY u HAVING u < min(v)
+), reach(name, root) AS (
+  SELECT u, u FROM least_first
+  UNION
+  SELECT l.v, r.root FROM reach r JOIN links l ON l.u = r.name WHERE r.root < l.v
+), labels AS (
+  SELECT p.name, coalesce(min(r.root), p.name) AS cluster
+  FROM points p LEFT JOIN reach r ON r.name = p.name GROUP BY p.name)
+SELECT name, cluster, count(*) OVER (PARTITION BY cluster) AS n_points FROM labels
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.functions.text import without_return
 from triptych.operators import stocks
 from triptych.plans.tables import read_table
 from triptych.session import cut_lineage, input_dir
@@ -81,6 +82,16 @@ def late_price_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.late_price_deliveries(_prices(spark, tables_dir))
 
 
+def yearly_stock_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's return, variance of daily returns and deepest fall per calendar year."""
+    return stocks.yearly_performance(_current(spark, tables_dir))
+
+
+def period_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each priced day valued at the share count last reported by then."""
+    return stocks.period_valuation(_current(spark, tables_dir), _records(spark, tables_dir))
+
+
 def quarantine_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price feed rows without a close."""
     return feed.quarantine_prices(_prices(spark, tables_dir))
@@ -154,12 +165,25 @@ def run_stock_report_job(fundamental_lines: DataFrame, prices: DataFrame, output
     text line per ticker). The returned report stays readable
     when a later run replaces the output.
     """
+    write_table(feed.quarantine_prices(prices), f"{output_dir.rstrip('/')}/quarantine_prices")
+    return _write_report(fundamental_lines, feed.current_closes(prices), output_dir)
+
+
+def run_text_stock_report_job(fundamental_lines: DataFrame, price_lines: DataFrame, output_dir: str) -> DataFrame:
+    """The stock report with prices landed as text, one row per line of their files.
+
+    Every distinct good price line counts, several of one ticker and day too. The
+    output is that of :func:`run_stock_report_job`.
+    """
+    write_table(feed.quarantine_price_lines(price_lines), f"{output_dir.rstrip('/')}/quarantine_prices")
+    lines = fundamental_lines.withColumn("line", without_return(F.col("line")))
+    return _write_report(lines, feed.closes_from_lines(price_lines), output_dir)
+
+
+def _write_report(fundamental_lines: DataFrame, closes: DataFrame, output_dir: str) -> DataFrame:
     out = output_dir.rstrip("/")
     write_table(fund.quarantine_fundamental_lines(fundamental_lines), f"{out}/quarantine_fundamentals")
-    write_table(feed.quarantine_prices(prices), f"{out}/quarantine_prices")
-    records = fund.fundamentals_from_lines(fundamental_lines)
-    report = stocks.stock_report(feed.current_closes(prices), records)
-    report = cut_lineage(report)
+    report = cut_lineage(stocks.stock_report(closes, fund.fundamentals_from_lines(fundamental_lines)))
     write_table(report, f"{out}/report_table")
     write_lines(stocks.format_stock_report(report), f"{out}/report")
     return report
@@ -172,6 +196,15 @@ def stock_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def text_stock_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock report job over price files and fundamentals files that both landed as text."""
+    return run_text_stock_report_job(
+        _lines(spark, tables_dir),
+        read_table(spark, tables_dir, "price_lines"),
+        input_dir(spark, "text_stock_report_job", tables_dir),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB).
 
@@ -341,3 +374,40 @@ SELECT ticker, sum(rows_) AS delivered_rows, sum(null_closes) AS null_closes, su
        count(*) FILTER (WHERE closes > 1) AS corrected_days, sum(late) AS late_rows, max(max_delay) AS max_delay_days
 FROM per_day GROUP BY ticker
 """
+
+TEXT_STOCK_REPORT_JOB_SQL = STOCK_INPUTS_SQL + rf"""
+, landed AS (
+  SELECT DISTINCT regexp_replace(line, '\r$', '') AS line FROM price_lines
+), closes AS (
+  SELECT f[2] AS ticker, TRY_CAST(f[4] AS DOUBLE) AS close
+  FROM (SELECT string_split(line, ',') AS f FROM landed)
+  WHERE len(f) = 7 AND f[2] <> '' AND regexp_matches(f[4], {_DECIMAL}) AND isfinite(TRY_CAST(f[4] AS DOUBLE))
+)
+SELECT c.ticker, avg(c.close) AS p_mean, min(c.close) AS p_min, max(c.close) AS p_max, var_pop(c.close) AS p_var,
+       avg(c.close * s.avg_shares) AS v_mean, min(c.close * s.avg_shares) AS v_min,
+       max(c.close * s.avg_shares) AS v_max, var_pop(c.close * s.avg_shares) AS v_var
+FROM closes c JOIN shares s ON s.ticker = c.ticker GROUP BY c.ticker
+"""
+
+YEARLY_STOCK_PERFORMANCE_SQL = STOCK_INPUTS_SQL + """
+, daily AS (
+  SELECT ticker, year(trade_date) AS year, trade_date, close,
+         close / lag(close) OVER w - 1 AS change, 1 - close / max(close) OVER w AS fall
+  FROM cur WHERE isfinite(close) AND close > 0
+  WINDOW w AS (PARTITION BY ticker, year(trade_date) ORDER BY trade_date)
+)
+SELECT ticker, year, count(*) AS n_days, min_by(close, trade_date) AS first_close,
+       max_by(close, trade_date) AS last_close,
+       max_by(close, trade_date) / min_by(close, trade_date) - 1 AS year_return,
+       var_pop(change) AS return_var, max(fall) AS max_drawdown
+FROM daily GROUP BY ticker, year
+"""
+
+PERIOD_VALUATION_SQL = STOCK_INPUTS_SQL + """
+, ends AS (
+  SELECT ticker, period_end, max(shares) AS shares FROM records
+  WHERE period_end IS NOT NULL AND isfinite(shares) GROUP BY ticker, period_end
+)
+SELECT c.ticker, c.trade_date, c.close, e.period_end, e.shares, c.close * e.shares AS valuation
+FROM cur c ASOF LEFT JOIN ends e ON e.ticker = c.ticker AND c.trade_date >= e.period_end
+"""

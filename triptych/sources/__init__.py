@@ -1,8 +1,6 @@
 """Readers and writers: landed text, the price feed, edge lists and result sinks."""
 
 from triptych.sources.edges import (
-    EDGE_SCHEMA,
-    WEIGHTED_EDGE_SCHEMA,
     edge_table,
     quarantine_weighted_edges,
     read_edge_text,
@@ -11,21 +9,16 @@ from triptych.sources.edges import (
     weighted_edge_table,
 )
 from triptych.sources.fundamentals import (
-    FUNDAMENTALS_SCHEMA,
     fundamentals_from_lines,
     quarantine_fundamental_lines,
     split_fundamental_lines,
     usable_fundamentals,
 )
-from triptych.sources.points import POINT_SCHEMA, points_from_lines, quarantine_point_lines
+from triptych.sources.points import points_from_lines, quarantine_point_lines
 from triptych.sources.prices import current_prices, quarantine_prices
 from triptych.sources.text import read_landed_text, write_lines, write_table
 
 __all__ = [
-    "EDGE_SCHEMA",
-    "FUNDAMENTALS_SCHEMA",
-    "POINT_SCHEMA",
-    "WEIGHTED_EDGE_SCHEMA",
     "current_prices",
     "edge_table",
     "fundamentals_from_lines",

@@ -9,19 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from triptych.functions.text import parse_decimal, split_trimmed
-
-EDGE_SCHEMA = StructType([StructField("src", LongType(), False), StructField("dst", LongType(), False)])
-
-WEIGHTED_EDGE_SCHEMA = StructType(
-    [
-        StructField("src", LongType(), False),
-        StructField("dst", LongType(), False),
-        StructField("weight", DoubleType(), True),
-    ]
-)
+from triptych.functions.text import is_finite, parse_decimal, split_fields, split_trimmed, without_return
 
 
 def edge_table(edges: DataFrame, id_type: str = "bigint") -> DataFrame:
@@ -85,3 +74,34 @@ def read_weighted_edge_text(
 ) -> DataFrame:
     """Read a text weighted edge list, ``src<sep>dst<sep>weight`` per line."""
     return _parse_text_edges(spark.read.text(path), sep, ["src", "dst", "weight"], id_type)
+
+
+def edges_from_lines(lines: DataFrame) -> DataFrame:
+    """Landed ``src dst`` lines with ``src``, ``dst`` as text and ``reason``, NULL for a good line.
+
+    A carriage return at the end is dropped; a good line then holds two non-empty
+    ids with one space between them. Ids are taken as they are spelled.
+    """
+    fields = split_fields(without_return(F.col("line")), " ")
+    src, dst = F.get(fields, 0), F.get(fields, 1)
+    reason = F.when(F.size(fields) != 2, F.lit("field_count")).when((src == "") | (dst == ""), F.lit("empty_id"))
+    return lines.select("source_file", "line_no", "line", src.alias("src"), dst.alias("dst"), reason.alias("reason"))
+
+
+def weighted_edges_from_lines(lines: DataFrame) -> DataFrame:
+    """Landed ``src,dst,weight`` lines with the three fields and ``reason``, NULL for a good line.
+
+    A carriage return at the end is dropped; a good line then holds two non-empty
+    ids, taken as they are spelled, and a finite weight of zero or more.
+    """
+    fields = split_fields(without_return(F.col("line")))
+    src, dst, weight = F.get(fields, 0), F.get(fields, 1), parse_decimal(F.get(fields, 2))
+    reason = (
+        F.when(F.size(fields) != 3, F.lit("field_count"))
+        .when((src == "") | (dst == ""), F.lit("empty_id"))
+        .when(~is_finite(weight), F.lit("bad_weight"))
+        .when(weight < 0, F.lit("negative_weight"))
+    )
+    return lines.select(
+        "source_file", "line_no", "line", src.alias("src"), dst.alias("dst"), weight.alias("weight"), reason.alias("reason")
+    )

@@ -12,27 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from triptych.functions.text import parse_decimal, parse_integer, parse_iso_date, split_fields
+from triptych.session import cut_lineage
 
 FIELD_COUNT = 79
 TICKER_FIELD = 1
 PERIOD_FIELD = 2
 SHARES_FIELD = 78
 
-FUNDAMENTALS_SCHEMA = StructType(
-    [
-        StructField("row_no", LongType(), False),
-        StructField("ticker", StringType(), False),
-        StructField("period_end", DateType(), True),
-        StructField("shares", DoubleType(), True),
-    ]
-)
-
-# Reasons a landed fundamentals line is set aside, in the order they are checked.
-FUNDAMENTAL_LINE_REASONS = ("field_count", "bad_row_number", "empty_ticker", "repeat")
-
 
 def split_fundamental_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Every line split on every comma: ``source_file, line_no, fields, n_fields``."""
@@ -55,7 +43,7 @@ def classify_fundamental_lines(lines: DataFrame, line: str = "line") -> DataFram
 
 
 def parse_fundamental_fields(line: F.Column) -> list[F.Column]:
-    """The kept fields of a good line, named and typed as :data:`FUNDAMENTALS_SCHEMA`."""
+    """The kept fields of a good line: ``row_no, ticker, period_end, shares``."""
     fields = split_fields(line)
     return [
         parse_integer(F.get(fields, 0)).alias("row_no"),
@@ -101,9 +89,9 @@ def quarantine_fundamental_lines(lines: DataFrame, line: str = "line") -> DataFr
     """Every line that is not a new good record: ``source_file, line_no, line, reason``.
 
     A good line is a ``repeat`` when its exact text also occurs at an earlier
-    (``source_file``, ``line_no``). The first occurrence of each text is found
-    with a partial aggregate, so a text repeated on many lines does not gather
-    in one task.
+    (``source_file``, ``line_no``). The texts that occur more than once are stored
+    with their first place before they are joined to the lines, which lets
+    adaptive execution split the lines of a text landed very often.
     """
     classified = classify_fundamental_lines(lines, line).select(
         "source_file", "line_no", F.col(line).alias("line"), "reason"
@@ -111,7 +99,8 @@ def quarantine_fundamental_lines(lines: DataFrame, line: str = "line") -> DataFr
     bad = classified.where(F.col("reason").isNotNull())
     good = classified.where(F.col("reason").isNull()).drop("reason")
     at = F.struct("source_file", "line_no")
-    first = good.groupBy("line").agg(F.min(at).alias("first_at"))
+    places = good.groupBy("line").agg(F.min(at).alias("first_at"), F.count(F.lit(1)).alias("n"))
+    first = cut_lineage(places.where("n > 1").drop("n"))
     repeats = (
         good.join(first, "line")
         .where(at != F.col("first_at"))

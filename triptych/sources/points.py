@@ -15,20 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from triptych.functions.text import is_finite, parse_decimal, split_fields, strip_space, trimmed_field
-
-POINT_SCHEMA = StructType(
-    [
-        StructField("name", StringType(), False),
-        StructField("x", DoubleType(), False),
-        StructField("y", DoubleType(), False),
-    ]
-)
-
-# Reasons a landed point line is set aside, in the order they are checked.
-POINT_LINE_REASONS = ("empty", "field_count", "empty_name", "bad_number", "conflicting_name")
+from triptych.session import cut_lineage
 
 
 def classify_point_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -96,7 +85,7 @@ def _unambiguous(per_name: DataFrame) -> DataFrame:
 
 
 def points_from_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """One clean point per unambiguous name: ``name, x, y`` with a declared schema."""
+    """One clean point per unambiguous name: ``name, x, y``."""
     return _unambiguous(_positions_per_name(classify_point_lines(lines, line)))
 
 
@@ -110,9 +99,11 @@ def quarantine_point_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     bad = classified.where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", F.col(line).alias("line"), "reason"
     )
+    # Stored before the join, so that the lines of a name landed very often can be split.
+    names = cut_lineage(conflicting_names(classified))
     conflicted = (
         classified.where(F.col("reason").isNull())
-        .join(conflicting_names(classified), "name", "left_semi")
+        .join(names, "name", "left_semi")
         .select("source_file", "line_no", F.col(line).alias("line"), F.lit("conflicting_name").alias("reason"))
     )
     return bad.unionByName(conflicted)

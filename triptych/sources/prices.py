@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triptych.functions.text import parse_decimal, split_fields
+from triptych.functions.text import is_finite, parse_decimal, split_fields, without_return
 
 PRICE_COLUMNS = ("trade_date", "ticker", "open", "close", "low", "high", "volume", "loaded_at")
 
+# Fields of a landed price line.
+LINE_FIELDS = 7
+
 # The order in which competing deliveries of one ticker and day are ranked:
 # latest arrival first, then the larger close; the remaining fields only make
 # the choice deterministic.
@@ -73,6 +76,37 @@ def quarantine_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def _line_fields(line: F.Column) -> tuple[F.Column, F.Column, F.Column]:
+    # Ticker, close and what is wrong with a landed line, NULL if nothing is.
+    fields = split_fields(without_return(line))
+    ticker, close = F.get(fields, 1), parse_decimal(F.get(fields, 3))
+    reason = (
+        F.when(F.size(fields) != LINE_FIELDS, F.lit("field_count"))
+        .when(ticker == "", F.lit("empty_ticker"))
+        .when(~is_finite(close), F.lit("bad_close"))
+    )
+    return ticker, close, reason
+
+
+def closes_from_lines(lines: DataFrame) -> DataFrame:
+    """``ticker, close`` of every distinct good line of landed price files.
+
+    Lines read ``date,symbol,open,close,low,high,volume``. A good line has exactly
+    these seven fields, a ticker and a finite close; lines equal but for a carriage
+    return at the end count once.
+    """
+    _, _, reason = _line_fields(F.col("line"))
+    texts = lines.where(reason.isNull()).select(without_return(F.col("line")).alias("line")).distinct()
+    ticker, close, _ = _line_fields(F.col("line"))
+    return texts.select(ticker.alias("ticker"), close.alias("close"))
+
+
+def quarantine_price_lines(lines: DataFrame) -> DataFrame:
+    """Landed price lines that give no close, headers among them: ``source_file, line_no, line, reason``."""
+    reason = _line_fields(F.col("line"))[2]
+    return lines.select("source_file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def read_price_text(spark: SparkSession, path: str, ticker_field: int = 1, close_field: int = 3) -> DataFrame:
     """Read comma-separated price lines into ``ticker, close``.
 

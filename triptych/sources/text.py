@@ -14,20 +14,23 @@ def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file or a folder of parts as ``source_file, line_no, line``.
 
     Lines keep their text exactly, a trailing carriage return included.
-    Line numbers are 1-based within each file. A file's lines are numbered in
-    the order Spark reads them: splits of one file are read in file order and
-    each split keeps its order, so the position within a file is
-    (split start, row within split).
+    Line numbers are 1-based within each file. Every task numbers the lines of
+    the file blocks it reads, and the line counts of a file's earlier blocks are
+    added, so that no task has to see a whole file.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
-    order = Window.partitionBy("source_file").orderBy("block_start", "seq")
-    return raw.select(
-        "source_file", F.row_number().over(order).cast("bigint").alias("line_no"), "line"
+    # One row per block of a file, so the window is small even for a huge file.
+    earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = raw.groupBy("path", "block_start").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("n"))
+    shift = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1
+    return raw.join(blocks.select("path", "block_start", shift.alias("shift")), ["path", "block_start"]).select(
+        "source_file", (F.col("seq") + F.col("shift")).alias("line_no"), "line"
     )
 
 

@@ -2,11 +2,10 @@
 
 Price deliveries replace one another per ticker and day (latest arrival wins,
 ties to the larger close), so close statistics cannot simply be added up: a
-late correction changes a value already counted. These jobs therefore keep, per
-ticker, the current close of each trading day in Structured Streaming state
-(``applyInPandasWithState``), recompute that ticker's figures when a batch
-touches it, and publish the changed tickers. Per-ticker state is bounded by the
-number of trading days, however many deliveries a ticker gets.
+late correction changes a value already counted. These jobs therefore keep a
+table of the current close per ticker and day. A batch upserts the days it
+brings, and the figures of the tickers it touches are computed anew from that
+table by the operators the batch jobs use.
 
 The audit needs only per-ticker flags and counts, which Spark's own streaming
 aggregation keeps. All jobs read their inputs as file streams, record progress
@@ -15,24 +14,20 @@ in a checkpoint folder and resume from it after a stop.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
+from triptych.operators import stocks
 from triptych.sources.fundamentals import classify_fundamental_lines, parse_fundamental_fields
 from triptych.streaming.tables import current, file_stream, run_until_caught_up, snapshot_if_due, write_batch
 
@@ -47,15 +42,17 @@ PRICE_STATS_SCHEMA = StructType(
     ]
 )
 
-_DAYS_STATE = [
-    StructField("days", ArrayType(IntegerType())),
-    StructField("loaded", ArrayType(LongType())),
-    StructField("closes", ArrayType(DoubleType())),
-]
-PRICE_STATE_SCHEMA = StructType(_DAYS_STATE)
-REPORT_STATE_SCHEMA = StructType(
-    _DAYS_STATE
-    + [StructField("lines", ArrayType(StringType())), StructField("shares", ArrayType(DoubleType()))]
+CLOSES_SCHEMA = StructType(
+    [
+        StructField("ticker", StringType()),
+        StructField("trade_date", DateType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("close", DoubleType()),
+    ]
+)
+# Distinct good fundamentals lines, by a digest of their text.
+SHARES_SCHEMA = StructType(
+    [StructField("ticker", StringType()), StructField("line_key", StringType()), StructField("shares", DoubleType())]
 )
 
 REPORT_SCHEMA = StructType(
@@ -76,43 +73,21 @@ AUDIT_FLAGS_SCHEMA = StructType(
 )
 
 
-def _price_rows(prices: DataFrame) -> DataFrame:
-    # Usable deliveries as plain numbers: trading day (days since epoch),
-    # arrival (microseconds since epoch) and close.
-    return prices.where(F.col("close").isNotNull()).select(
-        "ticker",
-        F.unix_date("trade_date").alias("day"),
-        F.unix_micros("loaded_at").alias("loaded"),
-        "close",
-    )
-
-
-def _current_days(old: tuple | None, batches: list[pd.DataFrame]) -> pd.DataFrame:
-    """Merge stored and new deliveries into the current close per day."""
-    frames = [b[["day", "loaded", "close"]] for b in batches if len(b)]
-    if old is not None:
-        frames.insert(0, pd.DataFrame({"day": list(old[0]), "loaded": list(old[1]), "close": list(old[2])}))
-    if not frames:
-        return pd.DataFrame({"day": [], "loaded": [], "close": []})
-    days = pd.concat(frames, ignore_index=True).dropna(subset=["day", "close"])
-    days = days.sort_values(["day", "loaded", "close"], kind="mergesort")
-    return days.drop_duplicates("day", keep="last")
-
+def _upsert(spark: SparkSession, rows: DataFrame, table: str, schema: StructType, keys: list[str], batch_id: int) -> DataFrame:
+    """Write a batch's rows to a keyed table and return its state with them."""
+    write_batch(rows, table, batch_id)
+    snapshot_if_due(spark, table, schema, keys, batch_id)
+    return current(spark, table, schema, keys, before=batch_id + 1)
 
-def _close_stats(closes: np.ndarray) -> tuple[float, float, float, float]:
-    mean = float(closes.mean())
-    return mean, float(closes.min()), float(closes.max()), float(((closes - mean) ** 2).mean())
 
-
-def _price_stats_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = state.get if state.exists else None
-    days = _current_days(old, list(batches))
-    state.update((days["day"].astype(int).tolist(), days["loaded"].astype(int).tolist(), days["close"].tolist()))
-    if len(days):
-        mean, lo, hi, var = _close_stats(days["close"].to_numpy(dtype=float))
-        yield pd.DataFrame(
-            {"ticker": [key[0]], "n_days": [len(days)], "p_mean": [mean], "p_min": [lo], "p_max": [hi], "p_var": [var]}
-        )
+def _upsert_closes(spark: SparkSession, prices: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Merge deliveries into the current close per ticker and day; returns all current closes."""
+    keys, rank = ["ticker", "trade_date"], ["loaded_at", "close"]
+    fresh = prices.where(F.col("close").isNotNull()).groupBy(*keys).agg(F.max(F.struct(*rank)).alias("new"))
+    held = current(spark, table, CLOSES_SCHEMA, keys, before=batch_id).select(*keys, F.struct(*rank).alias("old"))
+    # A late delivery can be older than the one already held.
+    best = fresh.join(held, keys, "left").select(*keys, F.greatest("new", "old").alias("best"))
+    return _upsert(spark, best.select(*keys, "best.*"), table, CLOSES_SCHEMA, keys, batch_id)
 
 
 def streaming_price_stats(
@@ -121,58 +96,27 @@ def streaming_price_stats(
     """Close statistics per ticker, published for the changed tickers after each batch.
 
     Reads the price feed at ``prices_source`` (a folder or pattern of Parquet
-    files) as a stream. Writes ``{out_dir}/stats`` (one partition per batch)
-    and keeps progress and state in ``{out_dir}/checkpoint``. Returns the
-    current statistics: ``ticker, n_days, p_mean, p_min, p_max, p_var``.
+    files) as a stream. Writes ``{out_dir}/closes`` and ``{out_dir}/stats`` (one
+    partition per batch) and keeps progress in ``{out_dir}/checkpoint``. Returns
+    the current statistics: ``ticker, n_days, p_mean, p_min, p_max, p_var``.
     """
     out = out_dir.rstrip("/")
-    rows = _price_rows(file_stream(spark, prices_source, files_per_batch))
-    stats = rows.groupBy("ticker").applyInPandasWithState(
-        _price_stats_step, PRICE_STATS_SCHEMA, PRICE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    rows = file_stream(spark, prices_source, files_per_batch).select("ticker", "trade_date", "loaded_at", "close")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/stats", batch_id)
-        snapshot_if_due(spark, f"{out}/stats", PRICE_STATS_SCHEMA, ["ticker"], batch_id)
+        session = batch.sparkSession
+        closes = _upsert_closes(session, batch, f"{out}/closes", batch_id)
+        touched = closes.join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        _upsert(session, stocks.price_stats(touched), f"{out}/stats", PRICE_STATS_SCHEMA, ["ticker"], batch_id)
 
-    run_until_caught_up(stats, publish, f"{out}/checkpoint", "update")
+    run_until_caught_up(rows, publish, f"{out}/checkpoint")
     return current(spark, f"{out}/stats", PRICE_STATS_SCHEMA, ["ticker"])
 
 
-def _report_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = state.get if state.exists else None
-    frames = list(batches)
-    prices = [f[f["kind"] == "p"] for f in frames]
-    days = _current_days(old[:3] if old is not None else None, prices)
-    lines = {} if old is None else dict(zip(old[3], old[4]))
-    for f in frames:
-        for text, shares in f.loc[f["kind"] == "f", ["line", "shares"]].itertuples(index=False):
-            lines.setdefault(text, None if pd.isna(shares) else float(shares))
-    state.update(
-        (
-            days["day"].astype(int).tolist(),
-            days["loaded"].astype(int).tolist(),
-            days["close"].tolist(),
-            list(lines.keys()),
-            list(lines.values()),
-        )
-    )
-    known = [v for v in lines.values() if v is not None]
-    row = {"ticker": key[0], "matched": bool(len(days) and known)}
-    names = ("p_mean", "p_min", "p_max", "p_var", "v_mean", "v_min", "v_max", "v_var")
-    if row["matched"]:
-        closes = days["close"].to_numpy(dtype=float)
-        row.update(zip(names[:4], _close_stats(closes)))
-        row.update(zip(names[4:], _close_stats(closes * float(np.mean(known)))))
-    else:
-        row.update({n: None for n in names})
-    yield pd.DataFrame([row])[[f.name for f in REPORT_CHANGE_SCHEMA.fields]]
-
-
 def _good_fundamentals(lines: DataFrame) -> DataFrame:
     good = classify_fundamental_lines(lines).where(F.col("reason").isNull())
     fields = parse_fundamental_fields(F.col("line"))
-    return good.select(fields[1], "line", fields[3])
+    return good.select(fields[1], F.sha2("line", 256).alias("line_key"), fields[3])
 
 
 def incremental_stock_report(
@@ -184,32 +128,34 @@ def incremental_stock_report(
 ) -> DataFrame:
     """The eight-statistic stock report, maintained as both inputs land.
 
-    Fundamentals lines and price records are read as streams and unioned per
-    ticker; the ticker's state holds its current closes and its distinct good
-    lines with their shares, so a new share value revalues every day of its
-    ticker. Changed tickers are upserted into ``{out_dir}/report`` (a ticker
-    that drops out of the report gets ``matched = false``). Returns the
-    current report.
+    Fundamentals lines and price records are read as one stream. Current closes
+    are kept in ``{out_dir}/closes`` and distinct good lines in ``{out_dir}/shares``,
+    so a new share value revalues every day of its ticker. Changed tickers are
+    upserted into ``{out_dir}/report`` (a ticker that drops out of the report gets
+    ``matched = false``). Returns the current report.
     """
     out = out_dir.rstrip("/")
-    prices = _price_rows(file_stream(spark, prices_source, files_per_batch)).select(
-        F.lit("p").alias("kind"), "ticker", "day", "loaded", "close",
-        F.lit(None).cast("string").alias("line"), F.lit(None).cast("double").alias("shares"),
-    )
-    fundamentals = _good_fundamentals(file_stream(spark, fundamentals_source, files_per_batch)).select(
-        F.lit("f").alias("kind"), "ticker",
-        F.lit(None).cast("int").alias("day"), F.lit(None).cast("bigint").alias("loaded"),
-        F.lit(None).cast("double").alias("close"), "line", "shares",
-    )
-    changes = prices.unionByName(fundamentals).groupBy("ticker").applyInPandasWithState(
-        _report_step, REPORT_CHANGE_SCHEMA, REPORT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    prices = file_stream(spark, prices_source, files_per_batch).select("ticker", "trade_date", "loaded_at", "close")
+    fundamentals = _good_fundamentals(file_stream(spark, fundamentals_source, files_per_batch))
+    changes = prices.unionByName(fundamentals, allowMissingColumns=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/report", batch_id)
-        snapshot_if_due(spark, f"{out}/report", REPORT_CHANGE_SCHEMA, ["ticker"], batch_id)
-
-    run_until_caught_up(changes, upsert, f"{out}/checkpoint", "update")
+        session = batch.sparkSession
+        batch = batch.persist()
+        try:
+            closes = _upsert_closes(session, batch, f"{out}/closes", batch_id)
+            lines = batch.where("line_key IS NOT NULL").select("ticker", "line_key", "shares").distinct()
+            records = _upsert(session, lines, f"{out}/shares", SHARES_SCHEMA, ["ticker", "line_key"], batch_id)
+            touched = batch.select("ticker").distinct()
+            report = stocks.stock_report(
+                closes.join(touched, "ticker", "left_semi"), records.join(touched, "ticker", "left_semi")
+            ).withColumn("matched", F.lit(True))
+            rows = touched.join(report, "ticker", "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
+            _upsert(session, rows, f"{out}/report", REPORT_CHANGE_SCHEMA, ["ticker"], batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(changes, upsert, f"{out}/checkpoint")
     report = current(spark, f"{out}/report", REPORT_CHANGE_SCHEMA, ["ticker"])
     return report.where("matched").select(*[f.name for f in REPORT_SCHEMA.fields])
 
