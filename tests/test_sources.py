@@ -157,3 +157,27 @@ def test_proximity_job_from_landed_text(spark, scratch):
     assert written == ["('Pt00', 'Pt01')", "('Pt00', 'Pt02')"]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == ["bad_number", "field_count"]
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch):
+    rows = [f"line {i}" for i in range(1, 3001)]
+    spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(f"{scratch}/landed")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        landed = read_landed_text(spark, f"{scratch}/landed")
+        assert spark.read.text(f"{scratch}/landed").rdd.getNumPartitions() > 4
+        got = sorted((r.line_no, r.line) for r in landed.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == list(enumerate(rows, 1))
+
+
+def test_one_text_landed_on_most_lines(spark):
+    # Made-up lines: one good record landed 300 times among 20 others.
+    def text(i):
+        return ",".join([str(i), "AAA", "2014-12-31", *["0.0"] * 75, "5"])
+
+    lines = [("f", i, text(0 if i <= 300 else i)) for i in range(1, 321)]
+    rows = fund.quarantine_fundamental_lines(spark.createDataFrame(lines, "source_file string, line_no bigint, line string"))
+    assert sorted((r.line_no, r.reason) for r in rows.collect()) == [(i, "repeat") for i in range(2, 301)]
