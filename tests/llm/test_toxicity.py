@@ -49,3 +49,15 @@ def test_without_labels_scores_are_low(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id int, text string")
     model = train(docs, docs.selectExpr("doc_id", "CAST(NULL AS INT) AS toxic"))
     assert score_toxicity(docs, model).head().toxicity < 0.01
+
+
+def test_length_alone_is_not_toxic(spark):
+    rows = corpus(600, 1)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    clean = "\n".join(text for _, text, toxic in corpus(2000, 3) if not toxic)
+    assert len(clean.split()) > 20_000
+    long = spark.createDataFrame([(1, clean), (2, f"{clean}\n{BAD[0]} {BAD[1]} a.")], "doc_id int, text string")
+    got = score_toxicity(long, train(docs, docs)).collect()
+    assert got[0].toxicity < 0.3 <= got[1].toxicity and not got[0].toxic_sentences
+    unlabelled = train(docs, docs.where("false"))
+    assert [r.toxicity for r in score_toxicity(long, unlabelled).collect()] == [0, 0]

@@ -5,6 +5,10 @@ probability from the words in it, and a document is toxic if at least one of its
 sentences is: the sentences' probabilities are combined by noisy-or. Training
 through that combination puts the blame on the sentences that explain the labels,
 so the fitted model also points at them.
+
+Even a sentence without any learned word has a small chance of being toxic, and over
+a long text these would add up. Scores count only what a sentence's words add to that
+chance, so no text is toxic for its length.
 """
 
 from __future__ import annotations
@@ -83,7 +87,7 @@ def _all_sentences(texts: pa.Array) -> Sentences:
     return Sentences(text, text[:0], text[:0], sentence, hashed)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
+def _sigmoid(x: np.ndarray | float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
@@ -92,6 +96,12 @@ def _combined(p: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
     return -np.expm1(np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=n_texts))
 
 
+def _evidence(logit: np.ndarray, bias: float) -> np.ndarray:
+    """The chance of being toxic that a sentence has beyond one without any learned word."""
+    plain = _sigmoid(bias)
+    return np.where(logit > bias, (_sigmoid(logit) - plain) / (1 - plain), 0)
+
+
 def fit(texts: pa.Array, labels: np.ndarray, features: int = FEATURES, steps: int = STEPS) -> Model:
     """Fit word weights to document labels through the noisy-or of sentences."""
     found = _all_sentences(texts)
@@ -134,7 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either,
     and labels without a text, teach nothing. Without any labels, or with only one
-    kind of them, every text gets the same low score per sentence.
+    kind of them, there is nothing to tell texts apart by and all score 0.
     """
     picked = (
         labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
@@ -167,7 +177,7 @@ def _scorer(model: Model, threshold: float):
                     at = np.minimum(np.searchsorted(model.words, found.word_hash), len(model.words) - 1)
                     hit = model.words[at] == found.word_hash
                     logit += np.bincount(found.word_sentence[hit], model.weights[at[hit]], minlength=len(found.text))
-                p = _sigmoid(logit)
+                p = _evidence(logit, model.bias)
                 offending: list[list[str]] = [[] for _ in range(part.num_rows)]
                 marked = np.flatnonzero(p >= threshold)
                 plain = W.split(part.column("text")).data if len(marked) else words.data
@@ -188,7 +198,8 @@ def _scorer(model: Model, threshold: float):
 def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``toxic_sentences``, those of at least ``threshold`` alone.
 
-    Null and empty texts, and texts without letters, have no sentences and score 0.
+    Null and empty texts, and texts without letters, have no sentences and score 0,
+    as do texts of any length whose words say nothing of toxicity.
     Only ``text`` is looked at. Input columns called as the two added ones are
     replaced; all others pass through, and repeated rows are scored each.
     """
