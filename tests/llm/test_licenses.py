@@ -55,3 +55,26 @@ def test_a_good_match_holds_a_mark():
     for template in prepare(TEMPLATES, 0.8):
         others = [w for w in template.words if w not in template.marks]
         assert len(others) < 0.8 * len(template.words)
+
+
+def test_related_licences_get_their_own_names(spark):
+    cases = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0 notice",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1 notice",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 notice",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0 notice",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0 notice",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0 notice",
+        "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0 notice",
+        "Released under the BSD License.": "BSD notice",
+        "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0 notice",
+        "Copyright 2020 A. Moss. All rights reserved.": "All rights reserved",
+        "Released under the Moss License.": None,
+        TEMPLATES["GPL"].replace("version 3", "version 2"): "GPL-2.0",
+        TEMPLATES["BSD-3-Clause"]: "BSD-3-Clause",
+        TEMPLATES["BSD-2-Clause"]: "BSD-2-Clause",
+        TEMPLATES["Apache-2.0"]: "Apache-2.0",
+    }
+    rows = [(i, f"Rain on moss. {text} More rain.") for i, text in enumerate(cases)]
+    got = sorted((r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect())
+    assert got == [(i, name) for i, name in enumerate(cases.values()) if name]

@@ -5,6 +5,10 @@ dropped or added. Template and text are aligned at the words that occur exactly
 in both, in the longest run that has them in the same order; the gaps between these
 anchors are aligned in the same way. The share of the template's words that find
 their place is its coverage.
+
+Related licences differ in a word or two, such as a version or "Lesser". A short notice
+must hold the words that name its licence, and of templates that fit the same place the
+one with the fewest words missing, changed or added is given.
 """
 
 from __future__ import annotations
@@ -25,7 +29,22 @@ MIN_COVERAGE = 0.8
 _WORD = re.compile(r"\w+")
 _FOUND = "doc_id bigint, license string, coverage double, start bigint, notice string"
 
+# Templates of up to so many words must have their naming words in the text.
+SHORT = 20
+# With numbers, the words that tell one licence's short notice from another's.
+_NAMING = set(
+    "affero apache attribution boost bsd by cc cc0 clause eclipse general gnu isc lesser library mit mozilla nc nd "
+    "noderivatives noderivs noncommercial sa sharealike unencumbered".split()
+)
+
 # Short notices, and the texts that common licences ask to be kept with a work.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
 TEMPLATES = {
     "MIT notice": "Released under the MIT License.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
@@ -47,20 +66,98 @@ TEMPLATES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."
+    ),
     "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version."
     ),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version."
+    ),
+    "LGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version."
+    ),
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version."
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": (
+        f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."
+    ),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions"
+    ),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "All rights reserved": "All rights reserved.",
+    "BSD notice": "Released under the BSD License.",
+    "BSD-2-Clause notice": "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause notice": "Released under the BSD 3-Clause License.",
+    "ISC notice": "Released under the ISC License.",
+    "BSL-1.0 notice": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0 notice": "Licensed under CC0 1.0.",
 }
+for _version in ("1.0", "1.1"):
+    TEMPLATES[f"Apache-{_version} notice"] = f"Licensed under the Apache License, Version {_version}."
+for _version in ("1.0", "1.1", "2.0"):
+    TEMPLATES[f"MPL-{_version} notice"] = f"Licensed under the Mozilla Public License, version {_version}."
+for _version in ("1.0", "2.0"):
+    TEMPLATES[f"EPL-{_version} notice"] = f"Licensed under the Eclipse Public License, version {_version}."
+for _name, _kind, _version in (
+    ("GPL-1.0", "", "1"),
+    ("GPL-2.0", "", "2"),
+    ("LGPL-2.0", "Library ", "2"),
+    ("LGPL-2.1", "Lesser ", "2.1"),
+    ("LGPL-3.0", "Lesser ", "3"),
+    ("AGPL-3.0", "Affero ", "3"),
+):
+    TEMPLATES[f"{_name} notice"] = (
+        f"This work is licensed under the GNU {_kind}General Public License, version {_version}."
+    )
+for _terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES[f"CC-{_terms}-{_version} notice"] = f"Licensed under CC {_terms} {_version}."
+    for _version, _nd, _scope in (("3.0", "NoDerivs", "Unported"), ("4.0", "NoDerivatives", "International")):
+        _long = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": _nd}
+        TEMPLATES[f"CC-{_terms}-{_version}"] = (
+            "This work is licensed under a Creative Commons "
+            f"{'-'.join(_long[t] for t in _terms.split('-'))} {_version} {_scope} License."
+        )
 
 
 class Template(NamedTuple):
-    """A licence text as words, and words of which every good enough match holds one."""
+    """A licence text as words, words of which every good enough match holds one, and those it must hold all of."""
 
     name: str
     words: list[str]
     marks: list[str]
+    naming: set[str]
+
+
+class Match(NamedTuple):
+    """A template's place among a text's words; ``score`` is the words matched less those missing, changed or added."""
+
+    score: int
+    first: int
+    last: int
+    coverage: float
+    name: str
 
 
 def prepare(templates: dict[str, str], min_coverage: float) -> list[Template]:
@@ -76,7 +173,8 @@ def prepare(templates: dict[str, str], min_coverage: float) -> list[Template]:
                 break
             marks.append(word)
             counted += times
-        found.append(Template(name, words, marks))
+        naming = {w for w in words if w in _NAMING or w.isdigit()} if len(words) <= SHORT else set()
+        found.append(Template(name, words, marks, naming))
     return found
 
 
@@ -121,27 +219,51 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def _match(words: list[str], a: int, b: int, template: Template, min_coverage: float) -> Match | None:
+    """The template's match among ``words[a:b]``, if it is good enough."""
+    found = align(words[a:b], template.words)
+    size = len(template.words)
+    if not found or len(found) / size < min_coverage or not template.naming <= {template.words[j] for _, j in found}:
+        return None
+    first, last = a + found[0][0], a + found[-1][0]
+    if last - first >= 2 * size:
+        return None
+    # Words in place of others count once, so an unreadable word speaks for no licence.
+    off = found[0][1] + size - 1 - found[-1][1]
+    off += sum(max(k - i, m - j) - 1 for (i, j), (k, m) in zip(found, found[1:]))
+    return Match(len(found) - off, first, last, len(found) / size, template.name)
+
+
+def _matches(words: list[str], template: Template, min_coverage: float) -> Iterator[Match]:
+    size, marks = len(template.words), set(template.marks)
+    done = 0
+    for at in (i for i, w in enumerate(words) if w in marks):
+        if at < done:
+            continue
+        # A match that holds this mark lies within a template's length of it.
+        match = _match(words, max(done, at - size), min(len(words), at + 2 * size), template, min_coverage)
+        if match:
+            yield match
+            done = match.last + 1
+
+
 def _notices(text: str, templates: list[Template], min_coverage: float) -> Iterator[tuple[str, float, int, str]]:
-    lower = text.lower()
-    near = [t for t in templates if any(m in lower for m in t.marks)]
+    present = set(_WORD.findall(text.lower()))
+    near = [t for t in templates if t.naming <= present and not present.isdisjoint(t.marks)]
     if not near:
         return
     spans = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
-    for template in near:
-        size, marks = len(template.words), set(template.marks)
-        done = 0
-        for at in (i for i, w in enumerate(words) if w in marks):
-            if at < done:
-                continue
-            # A match that holds this mark lies within a template's length of it.
-            a, b = max(done, at - size), min(len(words), at + 2 * size)
-            found = align(words[a:b], template.words)
-            coverage = len(found) / size
-            first, last = (a + found[0][0], a + found[-1][0]) if found else (at, at)
-            if coverage >= min_coverage and last - first < 2 * size:
-                yield template.name, coverage, spans[first][0], text[spans[first][0] : spans[last][1]]
-                done = last + 1
+    best = [-2 * len(words)] * len(words)
+    kept = []
+    for match in sorted((m for t in near for m in _matches(words, t, min_coverage)), key=lambda m: -m.score):
+        place = slice(match.first, match.last + 1)
+        if max(best[place]) <= match.score:
+            best[place] = [match.score] * (match.last + 1 - match.first)
+            kept.append(match)
+    for match in sorted(kept, key=lambda m: (m.first, m.name)):
+        start = spans[match.first][0]
+        yield match.name, match.coverage, start, text[start : spans[match.last][1]]
 
 
 def _scanner(templates: list[Template], min_coverage: float):
@@ -169,7 +291,8 @@ def find_licenses(
 
     ``start`` is the notice's first character, ``notice`` its text. Words are compared
     without regard to case and signs. A text may hold several notices, also of one
-    licence; where two templates fit the same place, both are given.
+    licence; where several templates fit the same place, the closest is given, or all
+    that are equally close.
 
     Null, empty and blank texts hold none. A row without a ``doc_id`` is scanned like
     any other, and repeated rows each. Columns but ``doc_id`` and ``text`` are not read.
