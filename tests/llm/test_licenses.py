@@ -78,3 +78,11 @@ def test_related_licences_get_their_own_names(spark):
     rows = [(i, f"Rain on moss. {text} More rain.") for i, text in enumerate(cases)]
     got = sorted((r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect())
     assert got == [(i, name) for i, name in enumerate(cases.values()) if name]
+
+
+def test_repeated_notices_after_other_text(spark):
+    names = ["GPL-3.0 notice", "CC-BY-4.0 notice", "MIT", "All rights reserved"]
+    rows = [(i, "rain on moss " * 60 + f"{TEMPLATES[name]}\n" * 3 + "more rain") for i, name in enumerate(names)]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in got) == [(i, name, 1) for i, name in enumerate(names) for _ in range(3)]
+    assert len({(r.doc_id, r.start) for r in got}) == 12

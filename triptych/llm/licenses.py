@@ -240,8 +240,14 @@ def _matches(words: list[str], template: Template, min_coverage: float) -> Itera
     for at in (i for i, w in enumerate(words) if w in marks):
         if at < done:
             continue
-        # A match that holds this mark lies within a template's length of it.
-        match = _match(words, max(done, at - size), min(len(words), at + 2 * size), template, min_coverage)
+        # Where a notice is repeated, only a window of its own length holds no word of the next one.
+        starts = [at - j for j, w in enumerate(template.words) if w == words[at]]
+        near = [_match(words, max(done, a), min(len(words), a + size), template, min_coverage) for a in starts]
+        if not any(m and m.coverage == 1 for m in near):
+            # A match that holds this mark lies within a template's length of it.
+            near.append(_match(words, max(done, at - size), min(len(words), at + 2 * size), template, min_coverage))
+        # One that starts after this mark is found by its own marks.
+        match = max((m for m in near if m and m.first <= at), key=lambda m: m.score, default=None)
         if match:
             yield match
             done = match.last + 1
