@@ -6,6 +6,7 @@ import os
 
 from tokenizers import Tokenizer
 
+from triptych.llm import token_counts
 from triptych.llm.bpe import WORD_FILE
 from triptych.llm.token_counts import changes, commit, count_tokens, totals
 
@@ -56,3 +57,19 @@ def test_an_unfinished_batch_does_not_count(spark, scratch):
     assert read(spark, scratch) == {("a", "en", "v1"): (1, 1)}
     assert commit(changes(None, counts), scratch, "1")
     assert read(spark, scratch) == {("a", "en", "v1"): (2, 2)}
+
+
+def test_a_feed_in_batches_ends_at_the_full_count(spark, scratch, monkeypatch):
+    rows = [(i if i % 9 else None, "some words to count " * (i % 5), "ab"[i % 2], None) for i in range(80)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    seen = []
+
+    def watched(changed, rollup, batch):
+        deletes = changed.where("n_documents < 0").count()
+        seen.append((commit(changed, rollup, batch), deletes > 0))
+        return seen[-1][0]
+
+    monkeypatch.setattr(token_counts, "commit", watched)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in token_counts.token_counts(spark, scratch).collect()}
+    assert got == recount(rows, WORD_FILE.removesuffix(".json"))
+    assert (True, False) in seen and (True, True) in seen and any(not new for new, _ in seen)

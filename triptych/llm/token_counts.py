@@ -110,9 +110,26 @@ def totals(spark: SparkSession, rollup: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, committed to a new rollup as one load."""
+    """Documents and tokens by source, language and tokenizer version, from a new rollup fed in batches.
+
+    Some documents are first loaded as half their text and revised later, some are
+    deleted and come back, some arrive late, and one batch is committed twice. In the
+    end each document counts once, as it is in the table.
+    """
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    counts = count_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/{WORD_FILE}", WORD_FILE.removesuffix(".json"))
-    rollup = f"{job_dir(spark, 'token_counts')}/{uuid.uuid4().hex}"
-    commit(changes(None, counts), rollup, "load")
+    file, version = f"{os.environ['TOKENIZER_DIR']}/{WORD_FILE}", WORD_FILE.removesuffix(".json")
+    folder = f"{job_dir(spark, 'token_counts')}/{uuid.uuid4().hex}"
+    part = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(8))
+    revised, withdrawn, late = part == 0, part == 1, part == 2
+    # Counts are small beside the texts, and several batches need them.
+    drafts = docs.where(revised).withColumn("text", F.expr("left(text, CAST(length(text) / 2 AS INT))"))
+    count_tokens(docs, file, version).write.parquet(f"{folder}/counts")
+    count_tokens(drafts, file, version).write.parquet(f"{folder}/drafts")
+    counts, drafts = spark.read.parquet(f"{folder}/counts"), spark.read.parquet(f"{folder}/drafts")
+    rollup = f"{folder}/rollup"
+    commit(changes(None, counts.where(~revised & ~late).unionByName(drafts)), rollup, "load")
+    commit(changes(counts.where(withdrawn), None), rollup, "deletes")
+    for _ in range(2):
+        commit(changes(drafts, counts.where(revised)), rollup, "revisions")
+    commit(changes(None, counts.where(withdrawn | late)), rollup, "arrivals")
     return totals(spark, rollup)
