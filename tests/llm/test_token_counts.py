@@ -73,3 +73,18 @@ def test_a_feed_in_batches_ends_at_the_full_count(spark, scratch, monkeypatch):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in token_counts.token_counts(spark, scratch).collect()}
     assert got == recount(rows, WORD_FILE.removesuffix(".json"))
     assert (True, False) in seen and (True, True) in seen and any(not new for new, _ in seen)
+
+
+def test_many_groups_are_summed_by_many_tasks(spark, scratch):
+    counts = spark.range(5000).selectExpr(
+        "id AS doc_id", "CONCAT('site', id) AS source", "'en' AS lang", "'v1' AS tokenizer_version", "1L AS n_tokens"
+    )
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        commit(changes(None, counts), scratch, "0")
+    finally:
+        spark.conf.set(name, before)
+    assert len(spark.read.parquet(f"{scratch}/batch=0").inputFiles()) > 1
+    assert totals(spark, scratch).count() == 5000

@@ -86,7 +86,7 @@ def commit(changed: DataFrame, rollup: str, batch: str) -> bool:
     if exists(changed.sparkSession, f"{folder}/_SUCCESS"):
         return False
     totals = _summed(changed).where("n_documents != 0 OR n_tokens != 0")
-    totals.coalesce(1).write.mode("overwrite").parquet(folder)
+    totals.write.mode("overwrite").parquet(folder)
     return True
 
 
