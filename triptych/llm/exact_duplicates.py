@@ -54,9 +54,14 @@ def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
     slots = entries.groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
     first = F.expr(f"shiftleft(shiftright(slot, {DIRECTORY_BITS} - depth), {DIRECTORY_BITS} - depth)")
     halved = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS)))).withColumn("bucket", first)
-    held = F.sum("n").over(Window.partitionBy("depth", "bucket"))
-    fits = (F.col("held") <= bucket_entries) | (F.col("depth") == DIRECTORY_BITS)
-    return halved.withColumn("held", held).where(fits).groupBy("slot").agg(F.min_by("bucket", "depth").alias("bucket"))
+    # At most 2**17 ranges, for all depths together.
+    ranges = halved.groupBy("depth", "bucket").agg(F.sum("n").alias("held"))
+    fits = ranges.where((F.col("held") <= bucket_entries) | (F.col("depth") == DIRECTORY_BITS))
+    return (
+        halved.join(F.broadcast(fits), ["depth", "bucket"])
+        .groupBy("slot")
+        .agg(F.min(F.struct("depth", "bucket"))["bucket"].alias("bucket"))
+    )
 
 
 def exact_duplicates(

@@ -68,40 +68,59 @@ class Level(NamedTuple):
     before: np.ndarray
 
 
-def _strings(words: W.Words) -> pa.Array:
+class Slice(NamedTuple):
+    """The part of a shard that one slice of texts makes: each word by number, and the words and languages numbered."""
+
+    word: np.ndarray
+    joined: np.ndarray
+    vocabulary: pa.Array
+    lang: np.ndarray
+
+
+def _numbered(strings: pa.Array, lang: np.ndarray, n_langs: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    # A number for each distinct pair of word and language, in the least room.
+    coded = strings.dictionary_encode()
+    pairs, number = np.unique(coded.indices.to_numpy().astype(np.int64) * n_langs + lang, return_inverse=True)
+    return number.astype(np.int32), coded.dictionary.take(pa.array(pairs // n_langs)), (pairs % n_langs).astype(np.int32)
+
+
+def _slice(part: pa.RecordBatch, langs: dict[str, int]) -> Slice:
+    words = W.split(part.column("text"), lower=True, between=_BETWEEN)
+    row = np.repeat(np.arange(part.num_rows), np.diff(words.first))
+    piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.start]
+    joined = np.zeros(len(row), dtype=bool)
+    joined[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
     # The words without what is between them, as one Arrow column.
     offsets = np.concatenate([[0], np.cumsum(words.end - words.start)]).astype(np.int64)
     data = words.data[~_BETWEEN[words.data]]
-    return pa.LargeStringArray.from_buffers(len(words.start), pa.py_buffer(offsets), pa.py_buffer(data))
+    strings = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(offsets), pa.py_buffer(data))
+    lang = np.array([langs.setdefault(x, len(langs)) for x in part.column("lang").to_pylist()])
+    number, vocabulary, lang = _numbered(strings, lang[row], len(langs))
+    return Slice(number, joined, vocabulary, lang)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """Shards of about ``SHARD_BYTES`` of text each, or of one text where that is longer."""
-    held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+    held: list[Slice] = []
     langs: dict[str, int] = {}
     size = 0
 
     def done() -> Shard:
-        strings, joined, lang = zip(*held)
-        coded = pa.concat_arrays(strings).dictionary_encode()
-        pairs = coded.indices.to_numpy().astype(np.int64) * len(langs) + np.concatenate(lang)
-        pairs, word = np.unique(pairs, return_inverse=True)
-        vocabulary = coded.dictionary.take(pa.array(pairs // len(langs)))
-        return Shard(word, np.concatenate(joined), vocabulary, pairs % len(langs), list(langs), size)
+        lang = np.concatenate([s.lang for s in held])
+        number, vocabulary, lang = _numbered(pa.concat_arrays([s.vocabulary for s in held]), lang, len(langs))
+        first = np.cumsum([0, *(len(s.vocabulary) for s in held)])
+        word = np.concatenate([number[at : at + len(s.vocabulary)][s.word] for at, s in zip(first, held)])
+        return Shard(word, np.concatenate([s.joined for s in held]), vocabulary, lang, list(langs), size)
 
     for batch in batches:
         for part in W.slices(batch, "text"):
-            words = W.split(part.column("text"), lower=True, between=_BETWEEN)
-            row = np.repeat(np.arange(part.num_rows), np.diff(words.first))
-            piece = np.cumsum(_BREAKS[words.data])[words.start]
-            joined = np.zeros(len(row), dtype=bool)
-            joined[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
-            lang = np.array([langs.setdefault(x, len(langs)) for x in part.column("lang").to_pylist()])
-            held.append((_strings(words), joined, lang[row]))
-            size += len(words.data)
+            held.append(_slice(part, langs))
+            size += pc.sum(pc.binary_length(part.column("text"))).as_py()
             if size >= SHARD_BYTES:
-                yield done()
+                shard = done()
                 held, langs, size = [], {}, 0
+                yield shard
+                del shard
     if held:
         yield done()
 
@@ -118,12 +137,12 @@ def _levels(shard: Shard, max_words: int, stays: Callable[[Level], np.ndarray])
     """The phrases of one word, of two and so on that ``stays`` marks; no others are made longer."""
     word_hash = _vocabulary_hashes(shard)
     n = len(word_hash)
-    start, phrase = np.arange(len(shard.word)), shard.word
+    start, phrase = np.arange(len(shard.word), dtype=np.int32), shard.word
     level = Level(np.bincount(phrase, minlength=n), word_hash, np.arange(n), np.arange(n))
     good_word = stays(level)
     for size in range(1, max_words + 1):
         kept = stays(level)
-        number = np.cumsum(kept) - 1
+        number = np.cumsum(kept, dtype=np.int32) - 1
         shorter = Level(*(x[kept] for x in level))
         yield shorter
         if size == max_words:
@@ -133,7 +152,8 @@ def _levels(shard: Shard, max_words: int, stays: Callable[[Level], np.ndarray])
         last = shard.word[start + size]
         longer = good_word[last]
         start = start[longer]
-        pairs, phrase, count = np.unique(phrase[longer] * n + last[longer], return_inverse=True, return_counts=True)
+        pairs = phrase[longer].astype(np.int64) * n + last[longer]
+        pairs, phrase, count = np.unique(pairs, return_inverse=True, return_counts=True)
         before, last = pairs // max(n, 1), pairs % max(n, 1)
         level = Level(count, W.mix(shorter.hash[before] * _STEP + word_hash[last]), last, before)
 
