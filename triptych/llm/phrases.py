@@ -1,17 +1,24 @@
 """Phrases that occur more often than their parts suggest, mined by partition.
 
-A phrase found ``min_count`` times in all must, in some shard of the texts, reach the
-share of that count that the shard has of all bytes. So each shard is mined
-completely, word by word longer, at that lowered count; what any shard finds is a
-candidate, and a second pass counts every candidate in all texts, exactly.
+The texts are mined shard by shard, each completely, at a support lowered to half
+the share of ``min_count`` that the shard has of all bytes. A shard reports by how
+much a phrase exceeds that. A phrase found ``min_count`` times in all is then
+reported at least half of them, wherever its occurrences lie; those that are become
+candidates, and a last pass counts each candidate in all texts, exactly.
+
+Words are mined first, then pairs of words that are candidates, then longer phrases
+of such pairs. So a shard never reports more than a few phrases for each of its words,
+even when there are so many shards that a single occurrence exceeds its share.
 
 Candidates are shared as a bitmap of fixed size. It may let others through, which
-are counted as exactly and fall to ``min_count`` then; it never misses one.
+are counted as exactly and fall to ``min_count`` then; it never misses one. Reports
+and counts travel packed, by parts of the phrases' hashes, not as a row each.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -34,14 +41,15 @@ SHARD_BYTES = 32 << 20
 MAX_CELLS = 1 << 28
 
 # Parts in which the phrases of a language are ranked before they meet.
-PARTS = 256
+PARTS = 32
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN = _BREAKS.copy()
 _BETWEEN[[0x20, 0x09]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_ROWS = 1 << 16
+_REPORTS = "part int, hashes binary, beyond binary"
+_PACKED = "part int, counts binary"
 _COUNTS = "lang string, n_words int, phrase string, n bigint"
 
 
@@ -133,34 +141,47 @@ def _vocabulary_hashes(shard: Shard) -> np.ndarray:
     return W.mix(W.hashes(W.Words(data, ends[:-1], ends[1:], ends)) ^ np.array(lang, dtype=np.uint64)[shard.lang])
 
 
-def _levels(shard: Shard, max_words: int, stays: Callable[[Level], np.ndarray]) -> Iterator[Level]:
-    """The phrases of one word, of two and so on that ``stays`` marks; no others are made longer."""
+def _levels(shard: Shard, max_words: int, stays: Callable[[Level, int], np.ndarray]) -> Iterator[Level]:
+    """The phrases of one word, of two and so on that ``stays`` marks; others are not part of any longer one."""
     word_hash = _vocabulary_hashes(shard)
     n = len(word_hash)
     start, phrase = np.arange(len(shard.word), dtype=np.int32), shard.word
     level = Level(np.bincount(phrase, minlength=n), word_hash, np.arange(n), np.arange(n))
-    good_word = stays(level)
     for size in range(1, max_words + 1):
-        kept = stays(level)
-        number = np.cumsum(kept, dtype=np.int32) - 1
+        kept = stays(level, size)
         shorter = Level(*(x[kept] for x in level))
         yield shorter
         if size == max_words:
             return
-        longer = kept[phrase] & shard.joined[start + size - 1]
-        start, phrase = start[longer], number[phrase[longer]]
-        last = shard.word[start + size]
-        longer = good_word[last]
+        number = np.cumsum(kept, dtype=np.int32) - 1
+        there = kept[phrase]
+        start, phrase = start[there], number[phrase[there]]
+        # A longer phrase is made of two of this length, a word apart.
+        begins = np.zeros(len(shard.word) + 1, dtype=bool)
+        begins[start] = True
+        longer = begins[start + 1] & shard.joined[start]
         start = start[longer]
-        pairs = phrase[longer].astype(np.int64) * n + last[longer]
-        pairs, phrase, count = np.unique(pairs, return_inverse=True, return_counts=True)
+        last = shard.word[start + size]
+        pairs, phrase, count = np.unique(
+            phrase[longer].astype(np.int64) * n + last, return_inverse=True, return_counts=True
+        )
         before, last = pairs // max(n, 1), pairs % max(n, 1)
         level = Level(count, W.mix(shorter.hash[before] * _STEP + word_hash[last]), last, before)
 
 
-def _rows(langs: pa.Array, n_words: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    size = pa.array(np.full(len(langs), n_words, dtype=np.int32))
-    return pa.record_batch({"lang": langs, "n_words": size, "phrase": phrases, "n": pa.array(counts, type=pa.int64())})
+def _by_part(hashes: np.ndarray, n_parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    part = (hashes % np.uint64(n_parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)) if len(part) else []
+    for a, b in zip(cuts, cuts[1:]):
+        yield int(part[order[a]]), order[a:b]
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    # The rows of each part in turn, from batches sorted by it.
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, same in itertools.groupby(rows, key=lambda row: row["part"]):
+        yield list(same)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
@@ -175,25 +196,53 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     )
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     size = bitmaps.size_for(n_bytes // 8, 1, MAX_CELLS)
-    # Small partitions join into shards without a shuffle: the larger a shard, the higher its count.
-    texts = texts.coalesce(n_bytes // SHARD_BYTES + 1)
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            least = min_count * shard.n_bytes / n_bytes if n_bytes else 0
-            # A hair less, so that rounding never loses a phrase.
-            found = _levels(shard, max_words, lambda level: level.count >= least * (1 - 1e-9))
-            yield bitmaps.sent_cells(np.concatenate([bitmaps.cells_of(level.hash, size) for level in found]), 1)
-
-    bits = bitmaps.gather(texts.mapInArrow(mine, bitmaps.CELLS), size, hits=1)
-    candidates = docs.sparkSession.sparkContext.broadcast(bits)
+    n_parts = n_bytes // SHARD_BYTES + 1
+    # Small partitions join into shards without a shuffle: the larger a shard, the less it reports in vain.
+    texts = texts.coalesce(n_parts)
+    send = docs.sparkSession.sparkContext.broadcast
+    bits = np.zeros(size // 8, dtype=np.uint8)
+
+    def miner(shortest: int, longest: int, known):
+        def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _shards(batches):
+                share = int(min_count * shard.n_bytes / max(n_bytes, 1) / 2)
+
+                def stays(level: Level, n_words: int) -> np.ndarray:
+                    if n_words < shortest:
+                        return bitmaps.holds(known.value, bitmaps.cells_of(level.hash, size))
+                    return level.count > share
+
+                levels = list(itertools.islice(_levels(shard, longest, stays), shortest - 1, None))
+                hashes = np.concatenate([level.hash for level in levels])
+                beyond = np.concatenate([level.count for level in levels]) - share
+                parts = [(part, hashes[at].tobytes(), beyond[at].astype(np.int32).tobytes()) for part, at in _by_part(hashes, n_parts)]
+                yield pa.RecordBatch.from_pylist([dict(zip(("part", "hashes", "beyond"), row)) for row in parts], _arrow(_REPORTS))
+
+        return mine
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _parts(batches):
+            hashes, beyond = (
+                np.concatenate([np.frombuffer(row[c], dtype=kind) for row in rows])
+                for c, kind in (("hashes", np.uint64), ("beyond", np.int32))
+            )
+            phrases, which = np.unique(hashes, return_inverse=True)
+            often = 2 * np.bincount(which, weights=beyond) >= min_count
+            yield bitmaps.sent_cells(bitmaps.cells_of(phrases[often], size), 1)
+
+    for shortest, longest in ((1, 1), (2, 2), (3, max_words)):
+        if shortest <= min(longest, max_words):
+            reports = texts.mapInArrow(miner(shortest, longest, send(bits)), _REPORTS)
+            sums = reports.repartition("part").sortWithinPartitions("part").mapInArrow(add_up, bitmaps.CELLS)
+            bits = bits | bitmaps.gather(sums, size, hits=1)
+    candidates = send(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             langs = pa.array(shard.langs, type=pa.string())
             n_all = np.bincount(shard.lang[shard.word], minlength=len(langs))
-            yield _rows(langs, 0, pa.nulls(len(langs), pa.string()), n_all)
-            known = lambda level: bitmaps.holds(candidates.value, bitmaps.cells_of(level.hash, size))
+            yield _packed(0, langs, 0, pa.nulls(len(langs), pa.string()), n_all)
+            known = lambda level, n_words: bitmaps.holds(candidates.value, bitmaps.cells_of(level.hash, size))
             phrases = None
             for n_words, level in enumerate(_levels(shard, max_words, known), 1):
                 words = shard.vocabulary.take(pa.array(level.last))
@@ -202,12 +251,38 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
                     words = pc.binary_join_element_wise(phrases.take(pa.array(level.before)), words, space)
                 phrases = words
                 lang = langs.take(pa.array(shard.lang[level.last]))
-                for at in range(0, len(words), _ROWS):
-                    part = slice(at, at + _ROWS)
-                    yield _rows(lang[part], n_words, words[part].cast(pa.string()), level.count[part])
+                for part, at in _by_part(level.hash, n_parts):
+                    yield _packed(part, lang.take(pa.array(at)), n_words, phrases.take(pa.array(at)), level.count[at])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _parts(batches):
+            table = pa.concat_tables([pa.ipc.open_stream(row["counts"]).read_all() for row in rows])
+            sums = table.group_by(["lang", "n_words", "phrase"], use_threads=False).aggregate([("n", "sum")])
+            kept = sums.filter((pc.field("n_sum") >= min_count) | (pc.field("n_words") == 0))
+            yield from kept.select(["lang", "n_words", "phrase", "n_sum"]).rename_columns(table.column_names).to_batches()
+
+    packed = texts.mapInArrow(count, _PACKED)
+    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(total, _COUNTS)
 
-    counted = texts.mapInArrow(count, _COUNTS).groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= min_count) | (F.col("n_words") == 0))
+
+def _arrow(schema: str) -> pa.Schema:
+    kinds = {"int": pa.int32(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in schema.split(", "))])
+
+
+def _packed(part: int, langs: pa.Array, n_words: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    table = pa.table(
+        {
+            "lang": langs,
+            "n_words": pa.array(np.full(len(langs), n_words, dtype=np.int32)),
+            "phrase": phrases.cast(pa.string()),
+            "n": pa.array(counts, type=pa.int64()),
+        }
+    )
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    return pa.RecordBatch.from_pylist([{"part": part, "counts": sink.getvalue().to_pybytes()}], _arrow(_PACKED))
 
 
 def _first_of_each(scored: DataFrame, top: int) -> DataFrame:
