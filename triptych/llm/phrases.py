@@ -36,7 +36,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 # Text of a shard: what one task holds in memory.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 24 << 20
 # The bitmap of candidates takes 32 MB at most, and a bit for each eight bytes of text before.
 MAX_CELLS = 1 << 28
 
