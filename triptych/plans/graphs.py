@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triptych.operators import graph
+from triptych.operators import density, graph, routes
 from triptych.plans.tables import read_table
 from triptych.session import cut_lineage, input_dir
 from triptych.sources.edges import (
@@ -166,6 +166,37 @@ def shortest_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_shortest_paths_job(_weighted(spark, tables_dir), input_dir(spark, "shortest_paths_job", tables_dir))
 
 
+def run_shortest_routes_job(weighted_edges: DataFrame, output_dir: str, source=SOURCE) -> DataFrame:
+    """The vertex before each one on its best route from ``source``, written as a table.
+
+    Rejected rows go to ``{output_dir}/rejected`` with the reason, routes to
+    ``{output_dir}/routes``; both replace a previous run's output.
+    """
+    out = output_dir.rstrip("/")
+    write_table(_rejected(weighted_edges), f"{out}/rejected")
+    pairs = graph.undirected_min_weight_edges(usable_weighted_edges(weighted_edges))
+    found = cut_lineage(routes.shortest_routes(pairs, source))
+    write_table(found, f"{out}/routes")
+    return found
+
+
+def shortest_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best route from vertex 0 to every vertex of the weighted graph, as the vertex before it."""
+    return run_shortest_routes_job(_weighted(spark, tables_dir), input_dir(spark, "shortest_routes_job", tables_dir))
+
+
+def minimum_spanning_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lightest edges that keep connected what the weighted graph connects, also written as a table."""
+    forest = cut_lineage(routes.minimum_spanning_forest(_kept_pairs(spark, tables_dir)))
+    write_table(forest, f"{input_dir(spark, 'minimum_spanning_forest', tables_dir)}/edges")
+    return forest
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles around every vertex of the unweighted graph, and how closely its neighbours are knit."""
+    return density.triangle_counts(_edges(spark, tables_dir))
+
+
 def run_text_components_job(lines: DataFrame, output_dir: str) -> DataFrame:
     """Label every vertex of a landed text edge list with the least id of its component.
 
@@ -242,6 +273,17 @@ degrees AS (
   GROUP BY id)
 """
 
+TRIANGLE_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst),
+t AS (SELECT x.a, x.b, y.b AS c FROM p x JOIN p y ON y.a = x.b JOIN p z ON z.a = x.a AND z.b = y.b),
+n AS (SELECT id, count(*) AS n FROM (SELECT unnest([a, b, c]) AS id FROM t) GROUP BY id),
+d AS (SELECT id, count(*) AS d FROM (SELECT unnest([a, b]) AS id FROM p) GROUP BY id),
+v AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges)
+SELECT id, coalesce(n, 0) AS n_triangles,
+       CASE WHEN d > 1 THEN coalesce(n, 0) / (d * (d - 1) / 2) END AS clustering
+FROM v LEFT JOIN n USING (id) LEFT JOIN d USING (id)
+"""
+
 VERTEX_DEGREES_SQL = "WITH " + _DEGREES + "SELECT id, degree, n_ends AS n_rows FROM degrees"
 
 GRAPH_TRIPLETS_SQL = "WITH " + _DEGREES + """
