@@ -160,7 +160,7 @@ def _is_parent_forest(links: DataFrame) -> bool:
     return counts["n"] == counts["children"]
 
 
-def _jump_to_roots(parents: DataFrame) -> DataFrame:
+def jump_to_roots(parents: DataFrame) -> DataFrame:
     # Pointer jumping: each vertex replaces its parent by its grandparent until
     # no parent changes, which takes rounds logarithmic in the tree depth.
     parents = cut_lineage(parents.select("a", "b"))
@@ -187,7 +187,7 @@ def component_links(pairs: DataFrame) -> DataFrame:
     while True:
         links = cut_lineage(_small_star(_large_star(links)))
         if _is_parent_forest(links):
-            return _jump_to_roots(links)
+            return jump_to_roots(links)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
