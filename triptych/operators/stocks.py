@@ -14,6 +14,9 @@ table once, with partial aggregation, and joins only per-ticker rows.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -369,3 +372,64 @@ def period_valuation(current: DataFrame, records: DataFrame) -> DataFrame:
     return current.join(periods, valid, "left").select(
         "ticker", "trade_date", "close", "period_end", "shares", (F.col("close") * F.col("shares")).alias("valuation")
     )
+
+
+def report_as_known_on(prices: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
+    """Close statistics per ticker as they stood at the end of each of ``dates`` (UTC).
+
+    Columns ``known_on, ticker, n_days, p_mean, p_min, p_max, p_var``. A correction counts from the
+    day it arrived, the close it replaced until then. So each close gets the span of days on which it was
+    the known one, and the feed is read once for any number of dates.
+    """
+    # Days since 1970 do not depend on the session's time zone.
+    arrived = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    deliveries = Window.partitionBy("ticker", "trade_date").orderBy("loaded_at", "close")
+    spans = prices.where("close IS NOT NULL").select(
+        "ticker", "close", arrived.alias("since"), F.lead(arrived).over(deliveries).alias("until")
+    )
+    known = lambda day: (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until")))
+    asked = F.array(*[F.lit(day) for day in sorted(set(dates))]).cast("array<date>")
+    return (
+        spans.select(F.explode(F.filter(asked, known)).alias("known_on"), "ticker", "close")
+        .groupBy("known_on", "ticker")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.avg("close").alias("p_mean"),
+            F.min("close").alias("p_min"),
+            F.max("close").alias("p_max"),
+            F.var_pop("close").alias("p_var"),
+        )
+    )
+
+
+def market_betas(closes: DataFrame, days: DataFrame) -> DataFrame:
+    """How strongly each ticker moves with the mean of all: ``ticker, n_returns, beta``.
+
+    ``closes`` has one close per ticker and day, ``days`` the trading days (``trade_date``). A return needs
+    closes above 0 on two trading days in a row. ``beta`` is the covariance of the ticker's
+    returns with the market's mean return, over the latter's variance on the same days; NULL if that is 0.
+    """
+    # One row per calendar day at most, however many prices there are.
+    calendar = days.select("trade_date").distinct()
+    calendar = calendar.withColumn("day_before", F.lag("trade_date").over(Window.orderBy("trade_date")))
+    last = Window.partitionBy("ticker").orderBy("trade_date")
+    returns = (
+        closes.where(is_finite(F.col("close")) & (F.col("close") > 0))
+        .select(
+            "ticker",
+            "trade_date",
+            (F.col("close") / F.lag("close").over(last) - 1).alias("change"),
+            F.lag("trade_date").over(last).alias("day_before"),
+        )
+        .join(calendar, ["trade_date", "day_before"])
+    )
+    market = returns.groupBy("trade_date").agg(F.avg("change").alias("market"))
+    spread = F.var_pop("market")
+    return (
+        returns.join(market, "trade_date")
+        .groupBy("ticker")
+        .agg(
+            F.count(F.lit(1)).alias("n_returns"),
+            F.when(spread != 0, F.covar_pop("change", "market") / spread).alias("beta"),
+        )
+    )

@@ -8,6 +8,8 @@ directly, for tests.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,6 +99,19 @@ def quarantine_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.quarantine_prices(_prices(spark, tables_dir))
 
 
+YEAR_ENDS = tuple(datetime.date(year, 12, 31) for year in range(2010, 2017))
+
+
+def report_as_known_on(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close statistics as they stood at each year's end, before later corrections and late deliveries."""
+    return stocks.report_as_known_on(_prices(spark, tables_dir), YEAR_ENDS)
+
+
+def market_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each stock moves with the whole market."""
+    return stocks.market_betas(_current(spark, tables_dir), _prices(spark, tables_dir))
+
+
 def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close statistics for every priced ticker."""
     return stocks.price_stats(_current(spark, tables_dir))
@@ -216,6 +231,33 @@ SELECT ticker, days.trade_date FROM runs JOIN days ON days.trade_date BETWEEN fi
 EXCEPT SELECT ticker, trade_date FROM kept
 """
 
+REPORT_AS_KNOWN_ON_SQL = """
+SELECT known_on, ticker, count(*) AS n_days, avg(close) AS p_mean, min(close) AS p_min, max(close) AS p_max,
+       var_pop(close) AS p_var
+FROM (
+  SELECT known_on, ticker, close,
+         row_number() OVER (PARTITION BY known_on, ticker, trade_date ORDER BY loaded_at DESC, close DESC) AS place
+  FROM prices JOIN (SELECT make_date(y, 12, 31) AS known_on FROM range(2010, 2017) AS years(y))
+    ON CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) <= known_on
+  WHERE close IS NOT NULL)
+WHERE place = 1 GROUP BY known_on, ticker
+"""
+
+MARKET_BETAS_SQL = """
+WITH cur AS (
+  SELECT ticker, trade_date, close FROM prices WHERE close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at DESC, close DESC) = 1),
+days AS (SELECT trade_date, lag(trade_date) OVER (ORDER BY trade_date) AS day_before
+         FROM (SELECT DISTINCT trade_date FROM prices)),
+good AS (SELECT * FROM cur WHERE isfinite(close) AND close > 0),
+r AS (SELECT a.ticker, a.trade_date, a.close / b.close - 1 AS change
+      FROM good a JOIN days d USING (trade_date) JOIN good b ON b.ticker = a.ticker AND b.trade_date = d.day_before),
+m AS (SELECT trade_date, avg(change) AS market FROM r GROUP BY trade_date)
+SELECT ticker, count(*) AS n_returns,
+       CASE WHEN var_pop(market) <> 0 THEN covar_pop(change, market) / var_pop(market) END AS beta
+FROM r JOIN m USING (trade_date) GROUP BY ticker
+"""
+
 LATE_PRICE_DELIVERIES_SQL = """
 SELECT trade_date, ticker, close, loaded_at, date_diff('day', trade_date, CAST(loaded_at AS DATE)) AS delay_days
 FROM prices WHERE date_diff('day', trade_date, CAST(loaded_at AS DATE)) > 7
