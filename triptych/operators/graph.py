@@ -248,6 +248,29 @@ def component_sizes(edges: DataFrame) -> DataFrame:
     )
 
 
+def components_after_removals(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The pieces of components of ``old`` that fell apart because ``new`` lacks edges: ``component, piece, n_vertices``.
+
+    Both hold ``src, dst`` rows; edges found only in ``new`` are ignored. ``component`` is the
+    least id of the whole component, ``piece`` that of the piece. Components still in one
+    piece give no row. Only components that lost an edge are solved again.
+    """
+    before = cut_lineage(undirected_pairs(old).select("a", "b"))
+    kept = before.join(undirected_pairs(new).select("a", "b"), ["a", "b"], "left_semi")
+    gone = before.join(undirected_pairs(new).select("a", "b"), ["a", "b"], "left_anti").where("a <> b")
+    labels = cut_lineage(connected_components(before.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+    hit = labels.join(gone.select(F.col("a").alias("id")), "id", "left_semi").select("component").distinct()
+    members = cut_lineage(labels.join(hit, "component", "left_semi").select("id", "component"))
+    # Both ends of an edge lie in the same component.
+    links = component_links(kept.join(members.select(F.col("id").alias("a")), "a", "left_semi"))
+    pieces = members.join(links.select(F.col("b").alias("id"), F.col("a").alias("piece")), "id", "left")
+    sizes = cut_lineage(
+        pieces.groupBy("component", F.coalesce("piece", "id").alias("piece")).agg(F.count(F.lit(1)).alias("n_vertices"))
+    )
+    broken = sizes.where("piece <> component").select("component").distinct()
+    return sizes.join(broken, "component", "left_semi").select("component", "piece", "n_vertices")
+
+
 # ---------------------------------------------------------------------------
 # Distances from a source.
 

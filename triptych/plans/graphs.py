@@ -131,6 +131,13 @@ def component_of_vertex_changes(spark: SparkSession, tables_dir: str) -> DataFra
     return old.join(new, "id", "full").where(~F.col("old_component").eqNullSafe(F.col("new_component")))
 
 
+def components_after_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of the earlier edge snapshot that fell apart by the later one, and their pieces."""
+    edges = read_table(spark, tables_dir, "edge_snapshots")
+    old, new = (edges.where(F.col("snapshot") == n).select("src", "dst") for n in (1, 2))
+    return graph.components_after_removals(old, new)
+
+
 def run_components_job(edges: DataFrame, output_dir: str) -> DataFrame:
     """Label every vertex with the least id of its component and write the labels.
 
