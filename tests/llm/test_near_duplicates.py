@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
-from triptych.llm.near_duplicates import least_matches, near_duplicate_groups, signature
+from triptych.llm.near_duplicates import RareShingles, least_matches, near_duplicate_groups, signature
 
 
 def shingles(text):
@@ -71,3 +72,42 @@ def test_signatures_estimate_similarity():
 def test_needed_matches_rise_with_hashes():
     needed = least_matches(0.75, 1e-6)
     assert needed[0] == 0 and needed[16] <= 4 and 65 <= needed[128] <= 80
+
+
+def test_rare_shingles_lead_to_every_similar_set():
+    rng = np.random.default_rng(5)
+    common = np.arange(60, dtype=np.uint64)
+    sets = []
+    for _ in range(300):
+        base = np.concatenate([rng.choice(common, rng.integers(1, 50), replace=False), rng.integers(100, 400, rng.integers(0, 30), dtype=np.uint64)])
+        sets += [np.unique(base), np.unique(base[rng.random(len(base)) < 0.9]) if len(base) > 1 else base]
+    sets = [s for s in sets if len(s)]
+    rare = RareShingles(sets, 75)
+    similar = 0
+    for i, a in enumerate(sets):
+        found = set(rare.later(i, 10**9).tolist())
+        assert all(j > i for j in found)
+        for j in range(i + 1, len(sets)):
+            both = len(np.intersect1d(a, sets[j]))
+            if 100 * both >= 75 * (len(a) + len(sets[j]) - both):
+                similar += 1
+                assert j in found
+    assert similar > 100
+
+
+def test_many_half_alike_short_texts_take_seconds(spark):
+    # A form of 40 fixed words filled in with 20 words of each text's own, and one real pair.
+    form = " ".join(f"form{i}" for i in range(40))
+    rows = [(i, form + " " + " ".join(f"v{i}x{k}" for k in range(20))) for i in range(12_000)]
+    rows.append((20_000, rows[77][1] + " end"))
+    began = time.monotonic()
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).where("NOT kept").collect()
+    assert [(r.doc_id, r.component_id) for r in got] == [(20_000, 77)]
+    assert time.monotonic() - began < 60
+
+
+def test_a_very_long_text_finds_its_copy(spark):
+    rng = random.Random(8)
+    long = " ".join(f"w{rng.randint(0, 10**6)}" for _ in range(200_000))
+    docs = spark.createDataFrame([(1, long), (2, long.upper() + " more"), (3, "w1 " * 9)], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == {1: 1, 2: 1, 3: 3}

@@ -7,9 +7,10 @@ are compared a batch of hashes at a time, and a pair is dropped as soon as the
 posterior probability that its similarity reaches the threshold falls below the
 chosen miss probability. Survivors are counted out on the full shingle sets.
 
-A bucket sends on a spanning forest of its links, never its pairs. Buckets with
-the same members are compared once, and a bucket too large for one task is dealt
-out as pairs of blocks.
+A bucket sends on a spanning forest of its links, never its pairs. In a crowded
+bucket, a document is compared only with those that share one of its rarest
+shingles, which every similar pair does. Buckets with the same members are compared
+once, and a bucket too large for one task is dealt out as pairs of blocks.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ BATCH = 16
 MISS_PROBABILITY = 1e-6
 # Shingles of a bucket that one task compares with each other.
 BLOCK_SHINGLES = 1_000_000
+# Members from which on a bucket is searched by its rare shingles.
+CROWDED = 64
+# Shingles that a document counts for at least when blocks are cut, since short ones take time too.
+LEAST_WEIGHT = 50
 
 _FACTORS = W.mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNED = "doc_id bigint, text_key bigint, n_shingles bigint, one bigint, two bigint, signature binary"
@@ -108,6 +113,39 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[np.minimum(at, len(b) - 1)] == a).sum())
 
 
+class RareShingles:
+    """Finds, for one set of a bucket, the later sets that may be similar enough to it.
+
+    Order every set from its rarest shingle in the bucket to its most common one. Two
+    sets that share ``percent`` per cent of their union share a shingle among the first
+    ``size - ceil(size * percent / 100) + 1`` of each, so only those places are looked up.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        order = np.lexsort((shingle, count[shingle], owner))
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        rare = order[(place < (sizes + 1 + (-sizes * percent) // 100)[owner]) & (count[shingle[order]] > 1)]
+        by_shingle = rare[np.lexsort((owner[rare], shingle[rare]))]
+        self._members = owner[by_shingle]
+        # For every entry: where the later members with its shingle start and end.
+        starts = np.arange(1, len(by_shingle) + 1)
+        ends = np.searchsorted(shingle[by_shingle], shingle[by_shingle], side="right")
+        by_owner = np.argsort(self._members, kind="stable")
+        self._starts, self._ends = starts[by_owner], ends[by_owner]
+        self._first = np.searchsorted(self._members[by_owner], np.arange(len(sets) + 1))
+
+    def later(self, i: int, most: int) -> np.ndarray | None:
+        """The later sets sharing a rare shingle with set ``i``; None if listing them takes over ``most`` steps."""
+        here = slice(self._first[i], self._first[i + 1])
+        starts, ends = self._starts[here], self._ends[here]
+        if (ends - starts).sum() > most:
+            return None
+        return np.unique(np.concatenate([self._members[:0], *[self._members[a:b] for a, b in zip(starts, ends) if b > a]]))
+
+
 def _linker(percent: int, miss_probability: float):
     needed = least_matches(percent / 100, miss_probability)
 
@@ -115,8 +153,12 @@ def _linker(percent: int, miss_probability: float):
         """Links that connect all members that any links of this bucket connect."""
         label = np.arange(len(sets))
         blocks = side.any() and not side.all()
+        rare = RareShingles(sets, percent) if len(sets) > CROWDED else None
         for i in range(len(sets) - 1):
-            other = np.flatnonzero(label[i + 1 :] != label[i]) + i + 1
+            other = rare.later(i, len(sets) - i) if rare else None
+            if other is None:
+                other = np.arange(i + 1, len(sets))
+            other = other[label[other] != label[i]]
             if blocks:
                 other = other[side[other] != side[i]]
             matches = np.zeros(len(other), dtype=np.int64)
@@ -198,7 +240,7 @@ def near_duplicate_groups(
             F.count(F.lit(1)).alias("n"),
             F.bit_xor(F.xxhash64("doc_id")).alias("members"),
             F.min("band").alias("band"),
-            F.sum("n_shingles").alias("weight"),
+            F.sum(F.greatest(F.col("n_shingles"), F.lit(LEAST_WEIGHT))).alias("weight"),
         )
         .where("n > 1")
         .groupBy("n", "members")
