@@ -22,6 +22,8 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 # Rows on which rules are timed. They only set the order in which rules are tried.
 SAMPLE_ROWS = 500
+# Measures that are given for every document, rejected or not.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 Measures = Callable[[str], Column]
 
@@ -42,7 +44,7 @@ RULES = (
     Rule("symbols", lambda m: 10 * m("n_symbols") > m("n_words")),
     Rule("shouting", lambda m: 10 * m("n_exclamations") > 3 * m("n_words")),
     Rule("echoes", lambda m: 10 * m("n_echoes") > 3 * m("n_words")),
-    Rule("word_length", lambda m: ~m("word_chars").between(2 * m("n_words"), 15 * m("n_words"))),
+    Rule("word_length", lambda m: F.abs(2 * m("word_chars") - 17 * m("n_words")) > 13 * m("n_words")),
     Rule("repeated_lines", lambda m: 2 * m("n_dup_lines") > m("n_lines")),
 )
 
@@ -95,8 +97,13 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """What the rules look at, each as an expression on ``text``; all are zero for null.
+def split_words(text: Column) -> Column:
+    """The words of ``text``; none for null."""
+    return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", -1), "")
+
+
+def measures(text: Column, words: Column) -> dict[str, Column]:
+    """What the rules look at, each as an expression on ``text`` and its ``words``; all are zero for null.
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``;
     ``n_exclamations``; ``n_echoes``, words equal to the one before; ``n_lines`` that hold a word and ``n_dup_lines`` of them that
@@ -104,23 +111,21 @@ def measures(text: Column) -> dict[str, Column]:
     twice or more in the text.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+", -1), "")
     return {
         "n_words": F.size(words).cast("bigint"),
         "word_chars": F.char_length(F.translate(text, WHITE, "")).cast("bigint"),
         "n_symbols": _count(text, SYMBOLS),
         "n_exclamations": _count(text, "!"),
-        "n_echoes": _let(words, lambda x: F.size(F.filter(x, lambda w, i: w == F.get(x, i - 1)))).cast("bigint"),
+        "n_echoes": F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))).cast("bigint"),
         "n_lines": F.size(_lines(text)).cast("bigint"),
         "n_dup_lines": _let(_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
-        "n_repeat_words": _let(words, _repeat_words),
+        "n_repeat_words": _repeat_words(words),
     }
 
 
 def cheapest_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` by rejections per second over the first ``sample_rows`` rows, most first."""
     sample = cut_lineage(docs.select(F.col("text").cast("string").alias("text")).limit(sample_rows))
-    found = measures(F.col("text"))
 
     def timed(condition: Column) -> tuple[float, float]:
         rejects = sample.agg(F.avg(F.coalesce(condition, F.lit(False)).cast("double")))
@@ -132,7 +137,7 @@ def cheapest_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows
     idle, _ = timed(F.col("text").isNull())
     gains = {}
     for rule in rules:
-        seconds, share = timed(rule.rejects(found.__getitem__))
+        seconds, share = timed(~_kept([rule], F.col("text")))
         gains[rule.name] = share / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda rule: -gains[rule.name])
 
@@ -145,29 +150,45 @@ def _verdict(rules: list[Rule], of: Measures) -> Column:
     return chain.otherwise(F.lit(True))
 
 
+def _kept(rules: list[Rule], text: Column) -> Column:
+    # The words are split once, for all rules.
+    return _let(split_words(text), lambda words: _verdict(rules, measures(text, words).__getitem__))
+
+
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose ``text`` no rule rejects, with all their columns.
 
     Null, empty and blank texts have no words and go with the default rules.
     Repeated rows are judged each; only ``text`` is looked at.
     """
-    return docs.where(_verdict(cheapest_order(docs, rules), measures(F.col("text")).__getitem__))
+    return docs.where(_kept(cheapest_order(docs, rules), F.col("text")))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every row's ``doc_id`` with its measures, ``base_failed`` and the verdict ``kept``.
+def judge(docs: DataFrame, report: tuple[str, ...] = REPORTED, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Every row's ``doc_id`` with the measures named in ``report``, ``base_failed`` and the verdict ``kept``.
 
     ``base_failed`` marks rows that one of :data:`BASE_RULES` rejects; they are never kept.
+    Measures that are not reported are computed only where the cascade gets to them.
     """
     order = cheapest_order(docs, rules)
-    found = docs.select("doc_id", *[m.alias(name) for name, m in measures(F.col("text")).items()])
-    base_failed = _verdict(list(BASE_RULES), F.col) == F.lit(False)
-    return found.withColumns({"base_failed": base_failed, "kept": ~base_failed & _verdict(order, F.col)})
+    text = F.col("text")
+
+    def judged(words: Column) -> Column:
+        found = measures(text, words)
+        reported = F.struct(*[found[name].alias(name) for name in report])
+
+        def verdicts(known: Column) -> Column:
+            of = lambda name: known[name] if name in report else found[name]
+            passed = _verdict(list(BASE_RULES), of)
+            return F.struct(known.alias("found"), (~passed).alias("base_failed"), (passed & _verdict(order, of)).alias("kept"))
+
+        return _let(reported, verdicts)
+
+    row = docs.select("doc_id", F.explode(F.transform(F.array(split_words(text)), judged)).alias("row"))
+    return row.select("doc_id", "row.found.*", "row.base_failed", "row.kept")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality measures and whether the rules keep it."""
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    return judge(docs).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
-    )
+    return judge(docs)
