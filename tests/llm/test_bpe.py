@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from array import array
 
 import pytest
@@ -60,8 +61,33 @@ def test_stream_equals_whole_text(ours):
         text = made_up(rng, rng.randint(1, 300)) if n % 20 else "".join(rng.choice("ehinrst") for _ in range(3000))
         cuts = sorted(rng.choices(range(len(text) + 1), k=rng.randint(0, 12)))
         pieces = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
-        got = [i for tokens in ours.encode_stream(pieces) for i in tokens]
-        assert got == memoryview(ours.encode(text)).cast("I").tolist(), pieces
+        parts = list(ours.encode_stream(pieces))
+        assert b"".join(parts) == ours.encode(text), pieces
+        assert "".join(ours.decode_names(parts)) == ours.decode(ours.encode(text))
+
+
+def test_stream_finds_special_tokens_and_long_runs_across_pieces(ours):
+    texts = ["a<|endoftext|>b <|startoftext|><|endoftext|", "it's'r'e" * 500, "-'r" * 900 + "\t" * 2000 + "x", "5" * 3000 + "\t's",
+             "漢字" * 2000 + "!" * 2000 + "'ll" + "é" * 3000 + " end", "\u088f!" * 900 + "a\u088f" * 900]
+    for text in texts:
+        for step in (1, 7, 1000, 5000):
+            pieces = [text[i : i + step] for i in range(0, len(text), step)]
+            assert b"".join(ours.encode_stream(pieces)) == ours.encode(text), (text[:20], step)
+
+
+def test_every_character_equals_the_library(ours, library):
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}b !{c}1 " for c in characters[i : i + 64]) for i in range(0, len(characters), 64)]
+    for text, ids, want in zip(texts, ours.encode_many(texts), library.encode_batch(texts, add_special_tokens=False)):
+        assert ids == array("I", want.ids).tobytes(), hex(ord(text[1]))
+
+
+def test_memory_stays_constant_on_one_endless_word(ours):
+    tracemalloc.start()
+    n_tokens = sum(len(part) // 4 for part in ours.encode_stream("thernint" * 1000 for _ in range(60)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_tokens > 100_000 and peak < 3_000_000
 
 
 def test_stream_emits_before_a_word_ends(ours):

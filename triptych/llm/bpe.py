@@ -43,7 +43,32 @@ _NONE = 1 << 62
 _LATIN = {r"\s": r"\t-\r \x85\xa0", r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼-¾"}
 # Text may be cut before these characters without changing how it composes.
 _SAFE = regex.compile("[\x00-˿ぁ-ゖ一-鿿가-힣]")
-_GROWING = {"letters": regex.compile(r"\p{L}+"), "others": regex.compile(r"[^\s\p{L}\p{N}]+")}
+# Letters and numbers (code points, hexadecimal) that Unicode got after version 16. The
+# vocabulary's own tools do not know them, so they count as other signs.
+NEWER_LETTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+3D000-3FC3F
+"""
+_NEWER = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in NEWER_LETTERS.split())
+_HAS_NEWER = re.compile(f"[{_NEWER}]")
+# Small letters of capitals newer than Unicode 15.1, which Python may not know yet.
+NEWER_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+    0xA7DC: 0x019B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
+_HAS_NEWER_CAPITALS = re.compile(f"[{''.join(map(chr, NEWER_CAPITALS))}]")
+# Runs that further text can make longer.
+_GROWING = (
+    regex.compile(rf"(?V1)[\p{{L}}--[{_NEWER}]]+"),
+    regex.compile(rf"(?:[^\s\p{{L}}\p{{N}}]|[{_NEWER}])+"),
+)
+# Characters of a text that are encoded in one step, and characters whose words are merged together.
+STEP = 1 << 16
+GATHERED = 1 << 21
 
 
 def byte_letters() -> list[str]:
@@ -126,6 +151,12 @@ class WordPairEncoder:
             self.names[i] = name
         self._at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._pieces = regex.compile(stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # The same words where newer letters occur: these are tried as other signs first.
+        self._newer_pieces = regex.compile(
+            "(?V1)" + self._pieces.pattern.replace(r"[\p{L}]", rf"[\p{{L}}--[{_NEWER}]]").replace(
+                r"[\p{N}]", rf"[\p{{N}}--[{_NEWER}]]").replace(r"[^\s\p{L}\p{N}]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{_NEWER}])")
+        )
+        self._longest_special = max(map(len, self.special), default=1)
         latin = self._pieces.pattern
         for name, characters in _LATIN.items():
             latin = latin.replace(name, characters)
@@ -147,7 +178,7 @@ class WordPairEncoder:
         self._inner_ids, self._last_ids = np.array(self._inner), np.array(self._last)
         self._length = length
         self.lookahead = sufficient_lookahead(merges, parts, length)
-        self._window = 2 * (self.lookahead + max(length.values()))
+        self.window = 2 * (self.lookahead + max(length.values()))
         self._words: dict[str, bytes] = {}
 
     def _merge(self, symbols: list[int]) -> list[int]:
@@ -177,23 +208,15 @@ class WordPairEncoder:
             end += self._length[token]
         return tokens, symbols[end:]
 
-    def _word(self, word: str) -> Iterator[int]:
-        data = word.encode("utf-8", "replace")
-        symbols = [self._inner[b] for b in data[:-1]]
-        symbols.append(self._last[data[-1]])
-        held, at = [], 0
-        while len(symbols) - at + len(held) > self._window:
-            take = self._window - len(held)
-            tokens, held = self._settled(held + symbols[at : at + take])
-            at += take
-            yield from tokens
-        yield from self._merge(held + symbols[at:])
+    def _word(self, word: str) -> list[int]:
+        return self.word_so_far(list(word.encode("utf-8", "replace")), over=True)[0]
 
     def normal(self, text: str) -> str:
         if text.isascii():
             return text.lower()
         # A capital sigma becomes the same letter everywhere in a word.
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return text.translate(NEWER_CAPITALS) if _HAS_NEWER_CAPITALS.search(text) else text
 
     def _learn_words(self, words: set[str]) -> None:
         """Remember the ids of ``words``, merging all words of one length together."""
@@ -239,13 +262,17 @@ class WordPairEncoder:
                 ranks[near, side[near]] = self._pairs.find(pair)
 
     def _words_of(self, text: str) -> list[str]:
-        text = self.normal(text)
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
-            return self._pieces.findall(text)
+            return (self._newer_pieces if _HAS_NEWER.search(text) else self._pieces).findall(text)
         return self._latin_pieces.findall(text)
 
+    def _meet(self, lists: Iterable[list[str]]) -> None:
+        if len(self._words) > REMEMBERED:
+            self._words.clear()
+        self._learn_words(set().union(*lists) - self._words.keys())
+
     def encode_many(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text as unsigned 32-bit little-endian integers; none for null."""
         cut = []
@@ -254,14 +281,8 @@ class WordPairEncoder:
             if text and self._at_special and any(s in text for s in self.special):
                 parts = self._at_special.split(text)
             # Special tokens stand at the odd places.
-            cut.append([p if i % 2 else self._words_of(p) for i, p in enumerate(parts)])
-        if len(self._words) > REMEMBERED:
-            self._words.clear()
-        met = set()
-        for parts in cut:
-            for found in parts[::2]:
-                met.update(found)
-        self._learn_words(met - self._words.keys())
+            cut.append([p if i % 2 else self._words_of(self.normal(p)) for i, p in enumerate(parts)])
+        self._meet(found for parts in cut for found in parts[::2])
         known = self._words.__getitem__
         return [
             b"".join([array("I", [self.special[p]]).tobytes() if i % 2 else b"".join(map(known, p)) for i, p in enumerate(parts)])
@@ -271,63 +292,85 @@ class WordPairEncoder:
     def encode(self, text: str | None) -> bytes:
         return self.encode_many([text])[0]
 
-    def encode_stream(self, pieces: Iterable[str]) -> Iterator[list[int]]:
-        """Encode text that arrives in pieces of any length, holding only what can still change.
+    def _final_parts(self, pieces: Iterable[str]) -> Iterator[list[str] | bytes]:
+        """What no later text can change, as soon as that is certain: lists of whole words, or token ids.
 
-        Special tokens are not looked for here: their strings count as text.
+        Between pieces this holds the last word, or of a long one what its lookahead
+        covers, and a few characters that may yet compose or become a special token.
         """
-        raw, text, kind, symbols = "", "", None, []
+        begun, word = "", LastWord(self)
         for piece in _ended(pieces):
-            last = piece is None
-            raw += piece or ""
-            cut = len(raw) if last else max((m.start() for m in _SAFE.finditer(raw, max(0, len(raw) - 64))), default=0)
-            text += self.normal(raw[:cut])
-            raw = raw[cut:]
-            tokens: list[int] = []
-            while text or last:
-                if kind:
-                    more = _GROWING[kind].match(text)
-                    if more:
-                        symbols += [self._inner[b] for b in more[0].encode("utf-8", "replace")]
-                        text = text[more.end() :]
-                    if len(symbols) > self._window:
-                        # The last symbol may yet end the word, so it stays.
-                        done, held = self._settled_in_steps(symbols[:-1])
-                        tokens += done
-                        symbols = [*held, symbols[-1]]
-                    if text or last:
-                        symbols[-1] = self._last[self._inner.index(symbols[-1])]
-                        tokens += self._merge(symbols)
-                        kind, symbols = None, []
-                        continue
-                    break
-                found = self._pieces.search(text)
-                if not found:
-                    text = ""
-                    break
-                if not last and len(text) - found.start() < 4:
-                    text = text[found.start() :]
-                    break
-                word, text = found[0], text[found.end() :]
-                kind = next((k for k, r in _GROWING.items() if not text and not last and r.fullmatch(word)), None)
-                if kind:
-                    symbols = [self._inner[b] for b in word.encode("utf-8", "replace")]
-                    break
-                tokens += self._word(word)
-            if tokens:
-                yield tokens
-
-    def _settled_in_steps(self, symbols: list[int]) -> tuple[list[int], list[int]]:
-        tokens, held = [], []
-        for at in range(0, len(symbols), self._window):
-            done, held = self._settled(held + symbols[at : at + self._window])
+            begun += piece or ""
+            while self._at_special and any(s in begun for s in self.special):
+                before, name, begun = self._at_special.split(begun, maxsplit=1)
+                yield from word.read(before, ends=True)
+                yield array("I", [self.special[name]]).tobytes()
+            ready = len(begun) if piece is None else max(0, len(begun) - self._longest_special + 1)
+            yield from word.read(begun[:ready], ends=piece is None)
+            begun = begun[ready:]
+
+    def encode_streams(self, texts: Iterable[Iterable[str]]) -> Iterator[tuple[int, bytes]]:
+        """Encode many texts, each arriving in pieces: the text's place and its next token ids, in order.
+
+        The words of about ``GATHERED`` characters are merged together, whichever texts they are from.
+        """
+        held: list[tuple[int, list[str] | bytes]] = []
+        size = 0
+
+        def flush() -> Iterator[tuple[int, bytes]]:
+            self._meet(part for _, part in held if isinstance(part, list))
+            known = self._words.__getitem__
+            for at, part in held:
+                yield at, b"".join(map(known, part)) if isinstance(part, list) else part
+            held.clear()
+
+        def counted(pieces: Iterable[str]) -> Iterator[str]:
+            nonlocal size
+            for piece in pieces:
+                size += len(piece)
+                yield piece
+
+        for at, pieces in enumerate(texts):
+            for part in self._final_parts(counted(pieces)):
+                held.append((at, part))
+                if size >= GATHERED:
+                    yield from flush()
+                    size = 0
+        yield from flush()
+
+    def encode_stream(self, pieces: Iterable[str]) -> Iterator[bytes]:
+        """The token ids of one text that arrives in pieces of any length, each as soon as it is final."""
+        for part in self._final_parts(pieces):
+            if isinstance(part, list):
+                self._meet([part])
+                part = b"".join(map(self._words.__getitem__, part))
+            if part:
+                yield part
+
+    def word_so_far(self, data: list[int], over: bool) -> tuple[list[int], list[int]]:
+        """The final tokens of a word's bytes, and the bytes after them; all tokens if the word is ``over``."""
+        # The last byte may yet end the word, so it stays until then.
+        inner, tokens, held, at = [self._inner[b] for b in data[:-1]], [], [], 0
+        while len(inner) - at + len(held) > self.window:
+            take = self.window - len(held)
+            done, held = self._settled(held + inner[at : at + take])
             tokens += done
-        return tokens, held
+            at += take
+        if over:
+            return tokens + self._merge([*held, *inner[at:], self._last[data[-1]]]), []
+        return tokens, data[len(data) - 1 - len(held) - len(inner) + at :]
 
     def decode(self, ids: bytes) -> str:
         """Token names with one space between them, the form of a vocabulary without a decoder."""
         return " ".join(map(self.names.__getitem__, memoryview(ids).cast("I").tolist()))
 
+    def decode_names(self, parts: Iterable[bytes]) -> Iterator[str]:
+        """:meth:`decode` for ids that arrive in parts."""
+        between = ""
+        for part in filter(None, parts):
+            yield between + self.decode(part)
+            between = " "
+
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text, piece by piece: whole characters only, and a space after each word."""
         letters = {c: b for b, c in enumerate(byte_letters())}
@@ -344,6 +387,65 @@ class WordPairEncoder:
             yield rest
 
 
+class LastWord:
+    """Cuts one text into final parts, keeping the word that may still go on."""
+
+    def __init__(self, coder: WordPairEncoder):
+        self._coder = coder
+        self._raw = self._text = ""
+        # Inside a long word: what it consists of, and its bytes that are not in a final token yet.
+        self._kind: regex.Pattern | None = None
+        self._bytes: list[int] = []
+
+    def read(self, more: str, ends: bool) -> Iterator[list[str] | bytes]:
+        """The parts that ``more`` text makes final; all of them if the text ``ends`` with it."""
+        raw = self._raw + more
+        cut = len(raw) if ends else max((m.start() for m in _SAFE.finditer(raw, max(0, len(raw) - 64))), default=0)
+        self._text += self._coder.normal(raw[:cut])
+        self._raw = raw[cut:]
+        if self._kind:
+            yield from self._go_on(ends)
+        if self._kind:
+            return
+        text = self._text
+        whole = len(text) if ends else 1 + max(text.rfind(" "), text.rfind("\n"))
+        if whole:
+            yield self._coder._words_of(text[:whole])
+        self._text = text[whole:]
+        if len(self._text) > self._coder.window:
+            yield from self._enter()
+
+    def _enter(self) -> Iterator[list[str] | bytes]:
+        # A long stretch without a space: all words but the last are final, unless that is the
+        # one letter after an apostrophe, which a second letter may join to it.
+        words = self._coder._words_of(self._text)
+        if not words:
+            self._text = ""
+            return
+        last = words.pop()
+        start = self._text.rfind(last)
+        if words and words[-1] == "'" and len(last) == 1:
+            start = self._text.rfind("'", 0, start)
+            words.pop()
+        yield words
+        self._text = self._text[start:]
+        if len(self._text) > self._coder.window:
+            self._kind = next((kind for kind in _GROWING if kind.fullmatch(last)), None)
+            if self._kind:
+                yield from self._go_on(False)
+
+    def _go_on(self, ends: bool) -> Iterator[bytes]:
+        found = self._kind.match(self._text)
+        if found:
+            self._bytes += found[0].encode("utf-8", "replace")
+            self._text = self._text[found.end() :]
+        over = ends or bool(self._text)
+        tokens, self._bytes = self._coder.word_so_far(self._bytes, over)
+        if over:
+            self._kind = None
+        yield array("I", tokens).tobytes()
+
+
 def _ended(pieces: Iterable[str]) -> Iterator[str | None]:
     yield from pieces
     yield None
@@ -355,17 +457,25 @@ def encoder(file: str) -> WordPairEncoder:
     return WordPairEncoder(file)
 
 
+def _steps(text: str | None) -> Iterator[str]:
+    for at in range(0, len(text or ""), STEP):
+        yield text[at : at + STEP]
+
+
 def _coder(file):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(file.value)
         for batch in batches:
             for part in W.slices(batch, "text"):
-                ids = coder.encode_many(part.column("text").to_pylist())
+                texts = part.column("text").to_pylist()
+                ids: list[list[bytes]] = [[] for _ in texts]
+                for at, tokens in coder.encode_streams(map(_steps, texts)):
+                    ids[at].append(tokens)
                 yield pa.record_batch(
                     {
                         "rest": part.column("rest"),
-                        "ids": pa.array(ids, type=pa.binary()),
-                        "decoded": pa.array([coder.decode(i) for i in ids], type=pa.string()),
+                        "ids": pa.array([b"".join(i) for i in ids], type=pa.binary()),
+                        "decoded": pa.array(["".join(coder.decode_names(i)) for i in ids], type=pa.string()),
                     }
                 )
 
