@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from triptych.llm.language import identify_language, learn
 
@@ -38,3 +39,13 @@ def test_odd_rows_and_narrow_margins(spark):
     assert identify_language(odd, known, margin=0.2).collect()[4].lang_pred == "und"
     assert identify_language(odd.limit(0), known).count() == 0
     assert identify_language(odd, {}).head().lang_pred == "und"
+
+
+def test_samples_come_from_anywhere_and_keep_to_the_limit(spark):
+    # Made-up texts whose words tell where in the text they stand.
+    texts = [" ".join(f"{'é' * (i % 2)}w{k:05d}" for k in range(5000)) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate([*texts, "", None])], "doc_id int, text string, lang string")
+    sample = learn(docs, sample_documents=50, dictionary_bytes=20_000)["xx"]
+    assert 0.7 * 20_000 < len(sample) <= 20_000 * 1.02
+    places = [int(w) for w in re.findall(r"w(\d{5})", sample.decode())]
+    assert min(places) < 1000 and max(places) > 4000

@@ -20,10 +20,9 @@ from pyspark.sql.types import StructType
 from triptych.llm import words as W
 
 UNDECIDED = "und"
-# Sample documents of a language, the characters taken from each and the bytes in its
-# dictionary: together they bound what is gathered and sent to the tasks.
+# Documents that a language's sample is taken from, and about how many bytes it has in all:
+# together they bound what is gathered and sent to the tasks.
 SAMPLE_DOCUMENTS = 200
-SAMPLE_CHARS = 2_000
 DICTIONARY_BYTES = 128_000
 # A long text is compressed in blocks, so that each block leans on the dictionary, not on the text before it.
 BLOCK_BYTES = 1_024
@@ -38,11 +37,14 @@ _SEARCHES = (
 _LETTER = regex.compile(r"\p{L}")
 
 
-def learn(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, bytes]:
+def learn(
+    docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, dictionary_bytes: int = DICTIONARY_BYTES
+) -> dict[str, bytes]:
     """A dictionary of sample text for each ``lang`` in ``docs``.
 
-    Samples are picked by a hash of ``doc_id``. Rows with a null ``lang`` or
-    text teach nothing.
+    Up to ``sample_documents`` of a language, picked by a hash of ``doc_id``, each give a
+    passage from anywhere in their text, an equal part of ``dictionary_bytes``. Rows with a
+    null ``lang`` or text teach nothing.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(
         F.col("lang").cast("string").alias("lang"), F.xxhash64("doc_id").alias("pick")
@@ -50,8 +52,13 @@ def learn(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str
     place = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
     # A bounded number of hashes for each language, so the broadcast is small.
     picked = known.withColumn("place", place).where(F.col("place") <= sample_documents).select("lang", "pick").distinct()
+    # The characters that the document's part of the dictionary holds, and where they start.
+    length = F.char_length("text")
+    part = F.ceil(length * F.lit(dictionary_bytes / sample_documents) / F.greatest(F.octet_length("text"), F.lit(1)))
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(length - part + 1, F.lit(1))) + 1
+    passage = F.substring(F.col("text"), start.cast("int"), part.cast("int"))
     samples = (
-        docs.select("lang", F.xxhash64("doc_id").alias("pick"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        docs.select("lang", F.xxhash64("doc_id").alias("pick"), passage.alias("text"))
         .join(F.broadcast(picked), ["lang", "pick"])
         .where("text IS NOT NULL")
         .orderBy("lang", "pick", "text")
@@ -61,7 +68,7 @@ def learn(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str
     texts: dict[str, list[str]] = {}
     for lang, text in zip(samples["lang"], samples["text"]):
         texts.setdefault(lang, []).append(text.lower())
-    return {lang: "\n".join(found).encode("utf-8", "replace")[-DICTIONARY_BYTES:] for lang, found in texts.items()}
+    return {lang: "\n".join(found).encode("utf-8", "replace") for lang, found in texts.items()}
 
 
 def _compressor(sample: bytes, search: dict[str, int]):
