@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triptych.operators import density, graph, routes
+from triptych.operators import density, graph, ranks, routes
 from triptych.plans.tables import read_table
 from triptych.session import cut_lineage, input_dir
 from triptych.sources.edges import (
@@ -204,6 +204,11 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return density.triangle_counts(_edges(spark, tables_dir))
 
 
+def vertex_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a random walk over the unweighted graph visits each vertex."""
+    return ranks.vertex_ranks(_edges(spark, tables_dir))
+
+
 def run_text_components_job(lines: DataFrame, output_dir: str) -> DataFrame:
     """Label every vertex of a landed text edge list with the least id of its component.
 
