@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from triptych.operators.graph import jump_to_roots
 from triptych.operators.routes import minimum_spanning_forest, shortest_routes
 
 
@@ -109,3 +110,13 @@ def test_forest_equals_kruskal(spark, seed):
 def test_forest_of_nothing(spark):
     assert minimum_spanning_forest(pairs(spark, [])).count() == 0
     assert minimum_spanning_forest(pairs(spark, [(1, 1, 2.0)])).count() == 0
+
+
+def test_merging_keeps_small_tables_small(spark, capsys):
+    # A chain of 300 parents takes nine rounds of joins; its result still has to count as small.
+    parents = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    roots = jump_to_roots(parents)
+    assert {r.a for r in roots.collect()} == {0}
+    capsys.readouterr()
+    roots.join(spark.range(1_000_000_000).withColumnRenamed("id", "b"), "b").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out

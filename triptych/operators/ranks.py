@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triptych.operators.graph import undirected_pairs
-from triptych.session import cut_lineage
+from triptych.session import store
 
 # Steps between two checkpoints, each followed by a look at the error.
 STEPS = 4
@@ -30,14 +30,14 @@ def vertex_ranks(edges: DataFrame, follow: float = 0.85, error: float = 1e-3) ->
     """
     pairs = undirected_pairs(edges.where("src IS NOT NULL AND dst IS NOT NULL"))
     ends = pairs.select("a", "b").unionByName(pairs.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b")))
-    ends = cut_lineage(ends)
+    ends = store(ends)
     # Stored before the join: only then can the edges of a hub be split among tasks.
-    degrees = cut_lineage(ends.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("degree")))
+    degrees = store(ends.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("degree")))
     size = degrees.agg(F.count(F.lit(1)).alias("vertices"), F.sum("degree").alias("ends")).first()
     if not size["vertices"]:
         return degrees.select("id", F.lit(0.0).alias("rank"))
     restart = (1 - follow) / size["vertices"]
-    links = cut_lineage(
+    links = store(
         ends.join(degrees.withColumnRenamed("id", "a"), "a").select("a", "b", (follow / F.col("degree")).alias("share"))
     )
 
@@ -52,7 +52,7 @@ def vertex_ranks(edges: DataFrame, follow: float = 0.85, error: float = 1e-3) ->
         for _ in range(STEPS - 1):
             ranks = sent(ranks).groupBy("id").agg((F.sum("part") + restart).alias("rank"))
         before = ranks.select("id", F.lit(0.0).alias("part"), F.col("rank").alias("before"))
-        ranks = cut_lineage(
+        ranks = store(
             sent(ranks)
             .withColumn("before", F.lit(None).cast("double"))
             .unionByName(before)
