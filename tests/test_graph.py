@@ -239,3 +239,15 @@ def test_hubs_are_spread_over_tasks(spark):
             spark.conf.set(k, v)
     assert sum(r["count"] for r in rows) == 60_000
     assert max(r["count"] for r in rows) < 15_000
+
+
+def test_a_long_chain_beside_a_dense_graph_takes_few_rounds(spark, monkeypatch):
+    stored = []
+    keep = graph.store
+    monkeypatch.setattr(graph, "store", lambda df: stored.append(df) or keep(df))
+    dense = [(a, b, 1.0) for a in range(150) for b in range(a + 1, 150)]
+    chain = [(v, v + 1, 1.0) for v in range(149, 269)]
+    pairs = spark.createDataFrame(dense + chain, "a bigint, b bigint, weight double")
+    far = {r.id: r.distance for r in graph.shortest_paths(pairs, 0).collect()}
+    assert far == {v: float(v > 0) if v < 150 else v - 148.0 for v in range(270)}
+    assert len(stored) < 80
