@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from triptych.operators import ranks
 from triptych.operators.ranks import vertex_ranks
 
 
@@ -35,3 +36,16 @@ def test_ranks_equal_the_solved_equations(spark):
 
 def test_no_edges_no_ranks(spark):
     assert vertex_ranks(spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
+
+
+def test_ranks_take_few_steps(spark, monkeypatch):
+    stored = []
+    keep = ranks.store
+    monkeypatch.setattr(ranks, "store", lambda df: stored.append(df) or keep(df))
+    rows = [(0, v) for v in range(1, 400)] + [(v, v + 1) for v in range(399, 420)]
+    got = {r.id: r.rank for r in vertex_ranks(spark.createDataFrame(rows, "src bigint, dst bigint")).collect()}
+    want = exact(rows)
+    assert all(got[v] == pytest.approx(want[v], rel=1e-3) for v in want)
+    assert len(stored) < 12
+    # The links' table leaves no name behind.
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("by_")]

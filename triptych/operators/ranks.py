@@ -1,7 +1,9 @@
 """Importance of vertices: how often a random walk with restarts visits each one.
 
 Ranks are the fixed point of a linear map, approached by applying the map again and
-again. The change that one application makes bounds the error that is left: with
+again. Edges go both ways, so the map has real eigenvalues, none beyond the chance to
+follow an edge; Chebyshev's weights then mix each step with the ones before, which takes
+about a third of the steps. The change that one application makes bounds the error that is left: with
 ``b`` the share every vertex gets by restarts, ranks ``x`` whose step ``F(x)`` lies within
 ``e * b`` of ``x`` everywhere are within ``e / (1 - e)`` of the exact ranks, relative to each
 of them. So the number of steps follows from the graph, and even the least rank is exact
@@ -10,13 +12,15 @@ enough.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triptych.operators.graph import undirected_pairs
-from triptych.session import store
+from triptych.session import store, store_by
 
-# Steps between two checkpoints, each followed by a look at the error.
+# Steps between two stored tables of ranks, each followed by a look at the error.
 STEPS = 4
 
 
@@ -37,29 +41,37 @@ def vertex_ranks(edges: DataFrame, follow: float = 0.85, error: float = 1e-3) ->
     if not size["vertices"]:
         return degrees.select("id", F.lit(0.0).alias("rank"))
     restart = (1 - follow) / size["vertices"]
-    links = store(
-        ends.join(degrees.withColumnRenamed("id", "a"), "a").select("a", "b", (follow / F.col("degree")).alias("share"))
-    )
-
-    def sent(ranks: DataFrame) -> DataFrame:
-        return links.join(ranks.select(F.col("id").alias("a"), "rank"), "a").select(
-            F.col("b").alias("id"), (F.col("rank") * F.col("share")).alias("part")
-        )
+    # A row without a share takes a vertex's own ranks to the next step.
+    own = degrees.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(None).cast("double").alias("share"))
+    links = ends.join(degrees.withColumnRenamed("id", "a"), "a").select("a", "b", (follow / F.col("degree")).alias("share"))
+    # Dealt by sender once, so that each step moves only what is sent, not the links.
+    links = store_by(links.unionByName(own), "a")
 
-    # Without restarts, ranks would be proportional to degrees.
-    ranks = degrees.select("id", (F.col("degree") / size["ends"]).alias("rank"))
-    while True:
-        for _ in range(STEPS - 1):
-            ranks = sent(ranks).groupBy("id").agg((F.sum("part") + restart).alias("rank"))
-        before = ranks.select("id", F.lit(0.0).alias("part"), F.col("rank").alias("before"))
-        ranks = store(
-            sent(ranks)
-            .withColumn("before", F.lit(None).cast("double"))
-            .unionByName(before)
+    # Without restarts, ranks would be proportional to degrees; with restarts only, all equal.
+    start = F.col("degree") / (2 * size["ends"]) + 1 / (2 * size["vertices"])
+    ranks = degrees.select("id", start.alias("rank"), F.lit(0.0).alias("before"))
+    weight = 1.0
+    for step in count(1):
+        linked = F.col("share").isNotNull()
+        ranks = (
+            links.join(ranks.withColumnRenamed("id", "a"), "a")
+            .select(
+                F.col("b").alias("id"),
+                F.when(linked, F.col("rank") * F.col("share")).alias("part"),
+                *(F.when(~linked, F.col(c)).alias(c) for c in ("rank", "before")),
+            )
             .groupBy("id")
-            .agg((F.sum("part") + restart).alias("rank"), F.max("before").alias("before"))
+            .agg(
+                (F.coalesce(F.sum("part"), F.lit(0.0)) + restart).alias("next"),
+                F.max("rank").alias("rank"),
+                F.max("before").alias("before"),
+            )
         )
-        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")))).first()[0]
-        ranks = ranks.select("id", "rank")
-        if change <= restart * error / (1 + error):
-            return ranks
+        if step % STEPS == 0:
+            ranks = store(ranks)
+            change = ranks.agg(F.max(F.abs(F.col("next") - F.col("rank")))).first()[0]
+            if change <= restart * error / (1 + error):
+                return ranks.select("id", F.col("next").alias("rank"))
+        mixed = F.col("before") + weight * (F.col("next") - F.col("before"))
+        ranks = ranks.select("id", mixed.alias("rank"), F.col("rank").alias("before"))
+        weight = 1 / (1 - follow**2 * (weight if step > 1 else 2) / 4)
