@@ -251,3 +251,24 @@ def test_a_long_chain_beside_a_dense_graph_takes_few_rounds(spark, monkeypatch):
     far = {r.id: r.distance for r in graph.shortest_paths(pairs, 0).collect()}
     assert far == {v: float(v > 0) if v < 150 else v - 148.0 for v in range(270)}
     assert len(stored) < 80
+
+
+def test_distances_with_edges_dealt_by_sender(spark, monkeypatch):
+    # A low limit stands in for a large graph; vertex 0 is a hub.
+    monkeypatch.setattr(graph, "HUB_EDGES", 100)
+    rng = random.Random(5)
+    rows = [(0, v, float(rng.randint(5, 90))) for v in range(1, 150)]
+    rows += [(a, b, float(rng.randint(0, 20))) for a in range(1, 150) for b in rng.sample(range(1, 150), 4) if a < b]
+    pairs = spark.createDataFrame(rows, "a bigint, b bigint, weight double")
+    adjacency = graph.weighted_adjacency(pairs)
+    assert [r.src for r in adjacency.hubs.collect()] == [0]
+    senders = spark.range(1, 150).selectExpr("id AS src", "0D AS distance").hint("merge")
+    plan = adjacency.edges.join(senders, "src")._jdf.queryExecution().executedPlan().toString()
+    # Only the senders move.
+    assert plan.count("Exchange hashpartitioning") == 1
+    want = {v: 0.0 if v == 0 else float("inf") for v in range(150)}
+    for _ in want:
+        for a, b, w in rows:
+            want[a], want[b] = min(want[a], want[b] + w), min(want[b], want[a] + w)
+    assert {r.id: r.distance for r in graph.shortest_paths(pairs, 0).collect()} == want
+    assert {r.id: r.distance for r in graph.shortest_paths(pairs, 0, 150).collect()} == want
