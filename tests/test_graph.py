@@ -272,3 +272,26 @@ def test_distances_with_edges_dealt_by_sender(spark, monkeypatch):
             want[a], want[b] = min(want[a], want[b] + w), min(want[b], want[a] + w)
     assert {r.id: r.distance for r in graph.shortest_paths(pairs, 0).collect()} == want
     assert {r.id: r.distance for r in graph.shortest_paths(pairs, 0, 150).collect()} == want
+
+
+def test_children_of_one_root_are_spread_over_tasks(spark, monkeypatch):
+    # Low limits stand in for large data: vertex 0 has nearly all links, and none of them may move to one task.
+    monkeypatch.setattr(graph, "HUB_EDGES", 1000)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    children = spark.range(1, 40_001).selectExpr("0L AS a", "id AS b").repartition(8)
+    grandchildren = spark.range(1, 11).selectExpr("id AS a", "id + 100000 AS b")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        roots = graph.jump_to_roots(children.unionByName(grandchildren))
+        files = roots.groupBy(graph.F.input_file_name()).agg(graph.F.count("b").alias("n"), graph.F.max("a").alias("a")).collect()
+        chain = spark.range(50_000, 50_040).selectExpr("id AS src", "id + 1 AS dst")
+        labels = graph.connected_components(children.selectExpr("b AS src", "a AS dst").unionByName(chain))
+        sizes = {r.component: r["count"] for r in labels.groupBy("component").count().collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(f.n for f in files) == 40_010 and {f.a for f in files} == {0}
+    assert max(f.n for f in files) < 15_000
+    assert sizes == {0: 40_001, 50_000: 41}
