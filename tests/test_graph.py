@@ -295,3 +295,17 @@ def test_children_of_one_root_are_spread_over_tasks(spark, monkeypatch):
     assert sum(f.n for f in files) == 40_010 and {f.a for f in files} == {0}
     assert max(f.n for f in files) < 15_000
     assert sizes == {0: 40_001, 50_000: 41}
+
+
+def test_distances_make_their_pairs_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    kind = "a bigint, b bigint, weight double"
+    pairs = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)], kind).mapInArrow(counted, kind)
+    assert {r.id: r.distance for r in graph.shortest_paths(pairs, 0, 2).collect()} == {0: 0.0, 1: 1.0, 2: 2.0, 3: None}
+    assert made.value == 3
