@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from triptych.operators import routes
 from triptych.operators.graph import jump_to_roots
 from triptych.operators.routes import minimum_spanning_forest, shortest_routes
 
@@ -84,6 +85,22 @@ def test_routes_without_zero_weights_or_source(spark):
     assert shortest_routes(pairs(spark, []), 0).count() == 0
 
 
+def test_only_merged_vertices_are_ordered_inside_clusters(spark, monkeypatch):
+    inside, entries = routes._inside, []
+    monkeypatch.setattr(routes, "_inside", lambda zero, way_in: entries.append(way_in.count()) or inside(zero, way_in))
+    edges = [(v, v + 1, 1.0) for v in range(40)] + [(40, 41, 0.0), (41, 42, 0.0)]
+    check_tree(shortest_routes(pairs(spark, edges), 0).collect(), edges, 0)
+    assert entries == [1]
+
+
+def test_routes_past_a_hub_sent_to_its_edges(spark, monkeypatch):
+    # Low limits stand in for a large graph.
+    monkeypatch.setattr(routes, "HUB_EDGES", 20)
+    monkeypatch.setattr("triptych.operators.graph.HUB_EDGES", 20)
+    edges = graph(6)
+    check_tree(shortest_routes(pairs(spark, edges), 0).collect(), edges, 0)
+
+
 def kruskal(edges):
     root = {}
 
