@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from triptych.llm import phrases
@@ -96,3 +97,22 @@ def test_first_phrases_only(spark):
 def test_empty_tables(spark):
     assert collocations(spark.createDataFrame([], DOCS)).count() == 0
     assert collocations(table(spark, [(None, None), ("", "en")])).count() == 0
+
+
+def test_candidates_are_those_that_may_be_frequent():
+    # Two shards that leave out what they hold once; hashes stand for phrases.
+    shards = [({1: 9, 2: 3, 3: 2, 4: 2}, 1), ({1: 5, 2: 6, 3: 7}, 1)]
+    rows = []
+    for found, share in shards:
+        hashes, counts = np.array([*found], dtype=np.uint64), np.array([*found.values()])
+        rows += phrases._reports(hashes, counts, share, n_parts=1).to_pylist()
+    key = lambda *hashes: sorted(phrases.bitmaps.cells_of(np.array(hashes, dtype=np.uint64), 1 << 32).tolist())
+    assert phrases._may_reach(10, rows).tolist() == key(1)
+    assert phrases._may_reach(9, rows).tolist() == key(1, 2, 3)
+    # The last may have been left out once by the second shard.
+    assert phrases._may_reach(3, rows).tolist() == key(1, 2, 3, 4)
+
+
+def test_every_part_learns_the_share_of_every_shard():
+    rows = phrases._reports(np.array([5], dtype=np.uint64), np.array([4]), 2, n_parts=3).to_pylist()
+    assert [(row["part"], row["share"], len(row["keys"]), len(row["beyond"])) for row in rows] == [(0, 2, 0, 0), (1, 2, 0, 0), (2, 2, 4, 4)]

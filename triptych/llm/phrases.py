@@ -1,10 +1,10 @@
 """Phrases that occur more often than their parts suggest, mined by partition.
 
 The texts are mined shard by shard, each completely, at a support lowered to half
-the share of ``min_count`` that the shard has of all bytes. A shard reports by how
-much a phrase exceeds that. A phrase found ``min_count`` times in all is then
-reported at least half of them, wherever its occurrences lie; those that are become
-candidates, and a last pass counts each candidate in all texts, exactly.
+the share of ``min_count`` that the shard has of all bytes. A shard reports its support,
+and by how much a phrase exceeds it. A phrase occurs at most as often as all supports and
+its reports add up to, wherever its occurrences lie; those that may reach ``min_count``
+become candidates, and a last pass counts each candidate in all texts, exactly.
 
 Words are mined first, then pairs of words that are candidates, then longer phrases
 of such pairs. So a shard never reports more than a few phrases for each of its words,
@@ -12,7 +12,9 @@ even when there are so many shards that a single occurrence exceeds its share.
 
 Candidates are shared as a bitmap of fixed size. It may let others through, which
 are counted as exactly and fall to ``min_count`` then; it never misses one. Reports
-and counts travel packed, by parts of the phrases' hashes, not as a row each.
+and counts travel packed, by parts of the phrases' hashes, not as a row each. Within
+a part, a report names its phrase by 32 bits: parts do not grow with the input, so
+few phrases share them however many there are.
 """
 
 from __future__ import annotations
@@ -48,7 +50,9 @@ _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN = _BREAKS.copy()
 _BETWEEN[[0x20, 0x09]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_REPORTS = "part int, hashes binary, beyond binary"
+# What tells phrases of a part from each other; the rest by a bitmap's size is the phrase's cell there.
+_KEYS = 1 << 32
+_REPORTS = "part int, share int, keys binary, beyond binary"
 _PACKED = "part int, counts binary"
 _COUNTS = "lang string, n_words int, phrase string, n bigint"
 
@@ -184,6 +188,31 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield list(same)
 
 
+def _reports(hashes: np.ndarray, counts: np.ndarray, share: int, n_parts: int) -> pa.RecordBatch:
+    """What a shard reports of phrases found more than ``share`` times; every part learns the share."""
+    # Rare phrases first: runs of equal counts take next to no room once compressed.
+    order = np.argsort(counts, kind="stable")
+    keys, beyond = bitmaps.cells_of(hashes, _KEYS).astype(np.uint32), (counts - share).astype(np.int32)
+    found = {part: order[at] for part, at in _by_part(hashes[order], n_parts)}
+    none = order[:0]
+    rows = [(part, found.get(part, none)) for part in range(n_parts)]
+    return pa.RecordBatch.from_pylist(
+        [{"part": part, "share": share, "keys": keys[at].tobytes(), "beyond": beyond[at].tobytes()} for part, at in rows],
+        _arrow(_REPORTS),
+    )
+
+
+def _may_reach(min_count: int, rows: list[dict]) -> np.ndarray:
+    """The keys of phrases that may occur ``min_count`` times, from the reports of all shards on one part."""
+    keys, beyond = (
+        np.concatenate([np.frombuffer(row[c], dtype=kind) for row in rows])
+        for c, kind in (("keys", np.uint32), ("beyond", np.int32))
+    )
+    phrases, which = np.unique(keys, return_inverse=True)
+    unreported = sum(row["share"] for row in rows)
+    return phrases[np.bincount(which, weights=beyond, minlength=len(phrases)) + unreported >= min_count]
+
+
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """Every phrase of one to ``max_words`` words that a language has ``min_count`` times: ``lang, n_words, phrase, n``.
 
@@ -205,7 +234,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     def miner(shortest: int, longest: int, known):
         def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _shards(batches):
-                share = int(min_count * shard.n_bytes / max(n_bytes, 1) / 2)
+                # Rounded, a support never reaches twice its value, so all of them stay below ``min_count``.
+                share = round(min_count * shard.n_bytes / max(n_bytes, 1) / 2)
 
                 def stays(level: Level, n_words: int) -> np.ndarray:
                     if n_words < shortest:
@@ -214,21 +244,13 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
 
                 levels = list(itertools.islice(_levels(shard, longest, stays), shortest - 1, None))
                 hashes = np.concatenate([level.hash for level in levels])
-                beyond = np.concatenate([level.count for level in levels]) - share
-                parts = [(part, hashes[at].tobytes(), beyond[at].astype(np.int32).tobytes()) for part, at in _by_part(hashes, n_parts)]
-                yield pa.RecordBatch.from_pylist([dict(zip(("part", "hashes", "beyond"), row)) for row in parts], _arrow(_REPORTS))
+                yield _reports(hashes, np.concatenate([level.count for level in levels]), share, n_parts)
 
         return mine
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _parts(batches):
-            hashes, beyond = (
-                np.concatenate([np.frombuffer(row[c], dtype=kind) for row in rows])
-                for c, kind in (("hashes", np.uint64), ("beyond", np.int32))
-            )
-            phrases, which = np.unique(hashes, return_inverse=True)
-            often = 2 * np.bincount(which, weights=beyond) >= min_count
-            yield bitmaps.sent_cells(bitmaps.cells_of(phrases[often], size), 1)
+            yield bitmaps.sent_cells(_may_reach(min_count, rows).astype(np.int64) % size, 1)
 
     for shortest, longest in ((1, 1), (2, 2), (3, max_words)):
         if shortest <= min(longest, max_words):
@@ -241,9 +263,9 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
         for shard in _shards(batches):
             langs = pa.array(shard.langs, type=pa.string())
             n_all = np.bincount(shard.lang[shard.word], minlength=len(langs))
-            yield _packed(0, langs, 0, pa.nulls(len(langs), pa.string()), n_all)
+            yield _packed(0, _counted(langs, 0, pa.nulls(len(langs), pa.string()), n_all))
             known = lambda level, n_words: bitmaps.holds(candidates.value, bitmaps.cells_of(level.hash, size))
-            phrases = None
+            phrases, hashes, counted = None, [], []
             for n_words, level in enumerate(_levels(shard, max_words, known), 1):
                 words = shard.vocabulary.take(pa.array(level.last))
                 if phrases is not None:
@@ -251,12 +273,15 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
                     words = pc.binary_join_element_wise(phrases.take(pa.array(level.before)), words, space)
                 phrases = words
                 lang = langs.take(pa.array(shard.lang[level.last]))
-                for part, at in _by_part(level.hash, n_parts):
-                    yield _packed(part, lang.take(pa.array(at)), n_words, phrases.take(pa.array(at)), level.count[at])
+                hashes.append(level.hash)
+                counted.append(_counted(lang, n_words, phrases, level.count))
+            table = pa.concat_tables(counted).combine_chunks()
+            for part, at in _by_part(np.concatenate(hashes), n_parts):
+                yield _packed(part, table.take(pa.array(at)))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _parts(batches):
-            table = pa.concat_tables([pa.ipc.open_stream(row["counts"]).read_all() for row in rows])
+            table = pa.concat_tables([_unpacked(row["counts"]) for row in rows])
             sums = table.group_by(["lang", "n_words", "phrase"], use_threads=False).aggregate([("n", "sum")])
             kept = sums.filter((pc.field("n_sum") >= min_count) | (pc.field("n_words") == 0))
             yield from kept.select(["lang", "n_words", "phrase", "n_sum"]).rename_columns(table.column_names).to_batches()
@@ -270,8 +295,8 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in schema.split(", "))])
 
 
-def _packed(part: int, langs: pa.Array, n_words: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    table = pa.table(
+def _counted(langs: pa.Array, n_words: int, phrases: pa.Array, counts: np.ndarray) -> pa.Table:
+    return pa.table(
         {
             "lang": langs,
             "n_words": pa.array(np.full(len(langs), n_words, dtype=np.int32)),
@@ -279,12 +304,22 @@ def _packed(part: int, langs: pa.Array, n_words: int, phrases: pa.Array, counts:
             "n": pa.array(counts, type=pa.int64()),
         }
     )
+
+
+def _packed(part: int, table: pa.Table) -> pa.RecordBatch:
+    # A few languages make up all rows.
+    table = table.set_column(0, "lang", table["lang"].dictionary_encode())
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as stream:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_table(table)
     return pa.RecordBatch.from_pylist([{"part": part, "counts": sink.getvalue().to_pybytes()}], _arrow(_PACKED))
 
 
+def _unpacked(counts: bytes) -> pa.Table:
+    table = pa.ipc.open_stream(counts).read_all()
+    return table.set_column(0, "lang", table["lang"].cast(pa.string()))
+
+
 def _first_of_each(scored: DataFrame, top: int) -> DataFrame:
     # Ranked in parts first, so that no task sorts all phrases of a common language.
     order = F.desc("score"), F.desc("a"), F.asc("phrase")
