@@ -309,3 +309,20 @@ def test_distances_make_their_pairs_once(spark):
     pairs = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)], kind).mapInArrow(counted, kind)
     assert {r.id: r.distance for r in graph.shortest_paths(pairs, 0, 2).collect()} == {0: 0.0, 1: 1.0, 2: 2.0, 3: None}
     assert made.value == 3
+
+
+def test_no_table_is_read_only_to_count_it(spark, monkeypatch):
+    chain = [(v, v + 1, 1.0) for v in range(60)]
+    pairs = spark.createDataFrame(chain, "a bigint, b bigint, weight double")
+    monkeypatch.setattr(type(pairs), "count", lambda self: pytest.fail("counted by a job of its own"))
+    far = {r.id: r.distance for r in graph.shortest_paths(pairs, 0).collect()}
+    assert far == {v: float(v) for v in range(61)}
+
+
+def test_distances_over_odd_pairs(spark):
+    rows = [(None, 1, 1.0), (0, 1, 2.0), (0, 1, 1.0), (0, 1, 2.0), (1, 1, 0.0), (1, 2, None), (3, 4, 1.0), (4, None, 1.0)]
+    pairs = spark.createDataFrame(rows, "a bigint, b bigint, weight double")
+    want = {None: None, 0: 0.0, 1: 1.0, 2: None, 3: None, 4: None}
+    assert {r.id: r.distance for r in graph.shortest_paths(pairs, 0).collect()} == want
+    assert {r.id: r.distance for r in graph.shortest_paths(pairs, 0, 5).collect()} == want
+    assert graph.shortest_paths(pairs.where("false"), 0).collect() == []
