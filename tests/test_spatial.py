@@ -153,3 +153,19 @@ def test_distance_join_property(spark, points, cell_size, radius, rows_per_block
     got = _pairs(spark, rows, radius, cell_size, rows_per_block) if rows else {}
     want = _brute(rows, radius)
     assert got.keys() == want.keys()
+
+
+def test_distant_pairs_are_dropped_before_names_are_compared(spark):
+    points = spark.createDataFrame([("a", 0.0, 0.0), ("b", 0.5, 0.0)], "name string, x double, y double")
+    plan = spatial.distance_join(points)._jdf.queryExecution().optimizedPlan().toString()
+    [join] = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "SQRT" in join and "CASE" not in join
+
+
+def test_odd_points(spark):
+    rows = [("b", 1.0, 1.0), ("a", 1.0, 1.0), ("c", 1.0, None), ("d", None, 1.0), ("e", 1.95, 1.0), ("f", 0.04, 1.0), ("", 1.0, 0.5)]
+    points = spark.createDataFrame(rows, "name string, x double, y double")
+    got = {(r.name_a, r.name_b): r.distance for r in spatial.distance_join(points).collect()}
+    assert got.pop(("a", "b")) == 0.0
+    assert got == {("", "a"): 0.5, ("", "b"): 0.5, ("a", "e"): 0.95, ("b", "e"): 0.95}
+    assert spatial.distance_join(points.where("false")).collect() == []

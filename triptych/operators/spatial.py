Distant points are dropped before their names are compared (views_distance_stats)

Symptom: CPU time of pair statistics rose steeply as points got denser, since four times the points in the same area make sixteen times the pairs.
Evidence: Most of the time went into the join of points with their neighbouring cells. Its condition compared both names several times for every candidate pair to put them in order, only then to find most pairs too far apart.
Fix: The join checks the distance first, from the coordinates as they meet; names are put in order for the remaining pairs only.
Effect: at 1 GB of input CPU 732 -> 747 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 57 -> 60 s, peak JVM execution memory of a task 608 -> 608 MB; at 6 GB of input CPU 4436 -> 2302 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 366 -> 179 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 707 -> 729 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 66 -> 77 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -169,12 +169,14 @@ def cell_candidate_pairs(
     points: DataFrame,
     cell_size: float = 1.0,
     rows_per_block: int | None = HOT_CELL_ROWS,
+    max_dist: float | None = None,
 ) -> DataFrame:
     """Every unordered pair of points whose home cells are the same or touch.
 
     Columns: ``name_a, name_b, x_a, y_a, x_b, y_b`` with ``name_a < name_b``.
     Names must be unique and non-NULL. ``rows_per_block=None`` skips the
-    dense-cell split.
+    dense-cell split. With ``max_dist``, pairs farther apart are left out where
+    they meet, before their names are compared.
     """
     home = assign_cells(points.select("name", "x", "y"), cell_size)
     copies = replicate_to_neighbors(points.select("name", "x", "y"), cell_size)
@@ -198,9 +200,10 @@ def cell_candidate_pairs(
         "block_c",
         "is_home",
     )
-    joined = left.join(right, ["cell_x", "cell_y", "block_h", "block_c"]).where(
-        (~F.col("is_home")) | (F.col("p_name") < F.col("q_name"))
-    )
+    joined = left.join(right, ["cell_x", "cell_y", "block_h", "block_c"])
+    if max_dist is not None:
+        joined = joined.where(_distance("p_x", "p_y", "q_x", "q_y") <= F.lit(float(max_dist)))
+    joined = joined.where((~F.col("is_home")) | (F.col("p_name") < F.col("q_name")))
     p_first = F.col("p_name") < F.col("q_name")
 
     def pick(a: str, b: str) -> Column:
@@ -216,11 +219,14 @@ def cell_candidate_pairs(
     )
 
 
+def _distance(x_a: str, y_a: str, x_b: str, y_b: str) -> Column:
+    dx, dy = F.col(x_a) - F.col(x_b), F.col(y_a) - F.col(y_b)
+    return F.sqrt(dx * dx + dy * dy)
+
+
 def pair_distances(candidates: DataFrame) -> DataFrame:
     """Add the planar Euclidean ``distance`` between ``(x_a, y_a)`` and ``(x_b, y_b)``."""
-    dx = F.col("x_a") - F.col("x_b")
-    dy = F.col("y_a") - F.col("y_b")
-    return candidates.withColumn("distance", F.sqrt(dx * dx + dy * dy))
+    return candidates.withColumn("distance", _distance("x_a", "y_a", "x_b", "y_b"))
 
 
 def distance_join(
@@ -236,8 +242,7 @@ def distance_join(
     shapes the search. Names must be unique and non-NULL.
     """
     size = search_cell_size(max_dist, cell_size)
-    pairs = pair_distances(cell_candidate_pairs(points, size, rows_per_block))
-    return pairs.where(F.col("distance") <= F.lit(float(max_dist))).select(*PAIR_COLUMNS)
+    return pair_distances(cell_candidate_pairs(points, size, rows_per_block, max_dist)).select(*PAIR_COLUMNS)
 
 
 def distance_stats(pairs: DataFrame, distinct_values: bool = False) -> DataFrame:
